@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from prospecta import config
 from prospecta.operators import contacts, enrich, extract, features, groups, reports, segments
 from prospecta.operators.ordering import by_score, top_k
-from prospecta.sources.registry import read_snapshot
+from prospecta.sources.registry import Snapshot, read_snapshot
 
 
 class LeadRun:
     """The stages of one month's lead build, each created on first use."""
 
-    def __init__(self, spark: SparkSession, root: str, cfg: config.LeadConfig | None = None,
-                 month: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, cfg: config.LeadConfig | None = None,
+                 month: str | None = None, snap: Snapshot | None = None):
         self.spark = spark
         self.cfg = cfg or config.LeadConfig()
-        self.snap = read_snapshot(spark, root, month)
+        self.snap = snap if snap is not None else read_snapshot(spark, root, month)
 
     @property
     def month(self) -> str:
@@ -423,3 +423,11 @@ def lead_search(spark, root, name: str = "", cnpj: str = "") -> DataFrame:
 def filter_leads(spark, root, **criteria) -> DataFrame:
     """Enriched leads meeting every given criterion (none: all leads)."""
     return reports.filter_leads(LeadRun(spark, root).leads, **criteria)
+
+
+def sql_views_of_leads(spark, root) -> DataFrame:
+    """Register the lead and partner views with their saved queries; returns the lead view."""
+    from prospecta.plans import sql_views
+
+    run = LeadRun(spark, root)
+    return sql_views.register_views(spark, run.leads, run.sector_partners)
