@@ -19,12 +19,14 @@ from prospecta.functions import (
     own_domain, parse_start_date, region, round_half_even, valid_email, valid_phone,
 )
 
-FILLED_CAPITAL = F.coalesce(F.col("capital_social"), F.lit(0.0))
+def filled_capital():
+    """Capital with null as 0."""
+    return F.coalesce(F.col("capital_social"), F.lit(0.0))
 
 
 def with_filled_capital(df: DataFrame) -> DataFrame:
     """Capital with null as 0, the value every rule uses."""
-    return df.withColumn("capital_social", FILLED_CAPITAL)
+    return df.withColumn("capital_social", filled_capital())
 
 
 def with_age(df: DataFrame, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
@@ -84,7 +86,7 @@ def company_stats(leads: DataFrame) -> DataFrame:
         F.count("cnpj").alias("qtd_estabelecimentos"),
         F.countDistinct("uf").alias("ufs_distintas"),
         F.min("razao_social").alias("razao_social"),
-        F.max(FILLED_CAPITAL).alias("max_capital"),
+        F.max(filled_capital()).alias("max_capital"),
     ).withColumn("multi_estado", F.col("ufs_distintas") > 1)
 
 
@@ -135,7 +137,7 @@ def capital_percentile(leads: DataFrame, by: str = "uf") -> DataFrame:
     """
     counts = (
         leads.filter(F.col(by).isNotNull())
-        .groupBy(by, FILLED_CAPITAL.alias("capital_social"))
+        .groupBy(by, filled_capital().alias("capital_social"))
         .agg(F.count(F.lit(1)).alias("ties"))
     )
     running = Window.partitionBy(by).orderBy("capital_social").rowsBetween(
@@ -181,7 +183,7 @@ def approx_capital_percentile(
         leads.filter(F.col(by).isNotNull())
         .groupBy(by)
         .agg(
-            F.percentile_approx(FILLED_CAPITAL, probs, accuracy).alias("cuts"),
+            F.percentile_approx(filled_capital(), probs, accuracy).alias("cuts"),
             F.count(F.lit(1)).alias("size"),
         )
     )

@@ -50,15 +50,21 @@ class LeadRun:
         """Extract rows with row-level features and the score (no partner or group data)."""
         return enrich.scored_leads(self.extract, self.cfg)
 
+    @cached_property
+    def shared_extract(self) -> DataFrame:
+        """The extract checkpointed once for the enrichment, which reads it four times
+        (graph input, company statistics, row features, state percentile)."""
+        return self.extract.checkpoint(eager=True)
+
     @cached_property
     def company_tables(self):
-        return enrich.company_features(self.extract, self.sector_partners)
+        return enrich.company_features(self.shared_extract, self.sector_partners)
 
     @cached_property
     def leads(self) -> DataFrame:
         """The enriched 45-column lead table, checkpointed once because most reports and
         every segment read it."""
-        table = enrich.qualify(self.extract, self.sector_partners, self.cfg, self.company_tables[0])
+        table = enrich.qualify(self.shared_extract, self.sector_partners, self.cfg, self.company_tables[0])
         return table.checkpoint(eager=True)
 
     @cached_property
