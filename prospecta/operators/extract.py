@@ -30,17 +30,27 @@ def sector_filter(code: str = config.SECTOR_CODE, status: str = config.ACTIVE_ST
     )
 
 
+# Establishment columns the sector extract needs.
+EXTRACT_SITE_COLUMNS = (
+    "cnpj_basico", "cnpj_ordem", "cnpj_dv", "matriz_filial", "nome_fantasia",
+    "cnae_principal", "cnae_secundario", "situacao_cadastral", "data_inicio_atividade",
+    "tipo_logradouro", "logradouro", "numero", "complemento", "bairro", "cep", "uf",
+    "municipio", "ddd1", "telefone1", "email",
+)
+
+
 def sector_sites(
     establishments: DataFrame,
     code: str = config.SECTOR_CODE,
     status: str = config.ACTIVE_STATUS,
+    columns: tuple[str, ...] = EXTRACT_SITE_COLUMNS,
 ) -> DataFrame:
-    """All columns of the selected current-month sites, each site once.
+    """``columns`` of the selected current-month sites, each site once.
 
-    Rows equal in the site key within a month are exact copies, so a hash ``distinct``
-    after the filter removes the repeats without a sort-based de-duplication.
+    Rows equal in the site key within a month are exact copies, so projecting first and
+    then a hash ``distinct`` removes the repeats; the scan reads only ``columns``.
     """
-    return establishments.filter(sector_filter(code, status)).distinct()
+    return establishments.filter(sector_filter(code, status)).select(*columns).distinct()
 
 
 def sector_establishments(
@@ -49,7 +59,7 @@ def sector_establishments(
     status: str = config.ACTIVE_STATUS,
 ) -> DataFrame:
     """Key and activity columns of the selected sites."""
-    return sector_sites(establishments, code, status).select(*SECTOR_SITE_COLUMNS)
+    return sector_sites(establishments, code, status, SECTOR_SITE_COLUMNS)
 
 
 def sector_extract(sites: DataFrame, companies: DataFrame) -> DataFrame:
@@ -60,7 +70,7 @@ def sector_extract(sites: DataFrame, companies: DataFrame) -> DataFrame:
     comp = companies.select(
         "cnpj_basico", "razao_social", F.col("capital_social").alias("capital_text"),
         "porte", "natureza_juridica",
-    )
+    ).distinct()
     joined = sites.join(comp, "cnpj_basico", "inner")
     return joined.select(
         cnpj_number(F.col("cnpj_basico"), F.col("cnpj_ordem"), F.col("cnpj_dv")).alias("cnpj"),
@@ -91,7 +101,7 @@ def sector_partners(partners: DataFrame, sites: DataFrame) -> DataFrame:
 def company_capital(companies: DataFrame) -> DataFrame:
     """Each company's capital text, the parsed number, and the number with null as 0."""
     capital = parse_capital(F.col("capital_social"))
-    return companies.select(
+    return companies.select("cnpj_basico", "capital_social").distinct().select(
         "cnpj_basico",
         F.col("capital_social").alias("capital_text"),
         capital.alias("capital_social"),

@@ -52,8 +52,8 @@ def month_rows(df: DataFrame, month: str, key: tuple[str, ...] | None) -> DataFr
 class Snapshot:
     """The current month of the three registry tables.
 
-    ``establishments`` still holds repeated copies: the sector filter runs first and
-    de-duplicates only the rows it keeps, which is far cheaper on the full table.
+    Repeated copies are still present: each consumer filters and projects first and
+    de-duplicates only what it keeps, which is far cheaper on the full tables.
     """
 
     month: str
@@ -65,12 +65,16 @@ class Snapshot:
 def snapshot(
     establishments: DataFrame, companies: DataFrame, partners: DataFrame, month: str | None = None
 ) -> Snapshot:
-    """Current-month views: companies de-duplicated, sites and partners as stored."""
+    """Current-month rows of the three tables, repeats included.
+
+    Consumers project the columns they need and then de-duplicate (copies are identical
+    rows), so scans read only those columns.
+    """
     month = month or latest_month(establishments)
     return Snapshot(
         month=month,
         establishments=month_rows(establishments, month, None),
-        companies=month_rows(companies, month, ("cnpj_basico",)),
+        companies=month_rows(companies, month, None),
         partners=month_rows(partners, month, None),
     )
 
