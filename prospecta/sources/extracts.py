@@ -1,4 +1,9 @@
-"""Readers for the stored sector extract (CSV) and the enriched lead table (Parquet)."""
+"""Readers for the stored sector extract (CSV) and the enriched lead table (Parquet).
+
+The CSV writer leaves null fields empty and writes empty text as ``""``. The readers
+set the null marker to a NUL character, which registry text never contains (decoding
+removes NUL bytes), so an unquoted empty field reads as null and ``""`` as empty text.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,8 @@ from pyspark.sql import functions as F
 
 from prospecta.schemas import SECTOR_PARTNER_COLUMNS, extract_schema, string_schema
 
+NULL_MARKER = "\u0000"
+
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The sector extract CSV with an explicit schema: keys, codes and phones stay text."""
@@ -16,6 +23,7 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NULL_MARKER)
         .csv(path)
     )
 
@@ -31,6 +39,7 @@ def read_sector_partners(spark: SparkSession, path: str | None) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", NULL_MARKER)
         .csv(path)
     )
 
