@@ -105,7 +105,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, group_id) for every node of an edge list (hi, lo), hi > lo; group_id is the
     smallest node of the component. Raises if it does not settle in ``max_rounds``."""
     checkpoint_dir(edges.sparkSession)
-    current = edges.checkpoint(eager=True)
+    current = edges
     for rounds in range(1, max_rounds + 1):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
         if _unsettled(current) == 0:

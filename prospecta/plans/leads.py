@@ -60,12 +60,16 @@ class LeadRun:
     def company_tables(self):
         return enrich.company_features(self.shared_extract, self.sector_partners)
 
+    @cached_property
+    def leads_plan(self) -> DataFrame:
+        """The enriched 45-column lead table as a plan."""
+        return enrich.qualify(self.shared_extract, self.sector_partners, self.cfg, self.company_tables[0])
+
     @cached_property
     def leads(self) -> DataFrame:
-        """The enriched 45-column lead table, checkpointed once because most reports and
-        every segment read it."""
-        table = enrich.qualify(self.shared_extract, self.sector_partners, self.cfg, self.company_tables[0])
-        return table.checkpoint(eager=True)
+        """The enriched lead table, checkpointed once because most reports and every
+        segment read it."""
+        return self.leads_plan.checkpoint(eager=True)
 
     @cached_property
     def incidence(self) -> DataFrame:
@@ -183,7 +187,7 @@ def company_rollup(spark, root) -> DataFrame:
 
 def qualify_leads(spark, root, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """The enriched lead table (45 columns), blacklisted leads included."""
-    return LeadRun(spark, root, config.LeadConfig(as_of=as_of)).leads
+    return LeadRun(spark, root, config.LeadConfig(as_of=as_of)).leads_plan
 
 
 # -- groups ---------------------------------------------------------------------------
