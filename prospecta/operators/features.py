@@ -165,7 +165,7 @@ def with_capital_percentile(leads: DataFrame, by: str = "uf") -> DataFrame:
 
 
 def approx_capital_percentile(
-    leads: DataFrame, by: str = "uf", steps: int = 400, accuracy: int = 100_000
+    leads: DataFrame, by: str = "uf", steps: int = 400, accuracy: int = 10_000
 ) -> DataFrame:
     """Capital percentile within each group from a mergeable quantile sketch.
 
@@ -173,8 +173,9 @@ def approx_capital_percentile(
     (``percentile_approx``, partial aggregation, so a group holding a third of all rows
     is no hot task). A capital c is placed by how many cut points lie below it and how
     many lie at or below it; with the group size n the estimate is
-    (below + at_or_below) / (2 * steps) + 1 / (2n), within 1/(2 steps) + 2/accuracy +
-    1/steps of the exact mean-rank percentile: about 0.004 with the defaults.
+    (below + at_or_below) / (2 * steps) + 1 / (2n). Exact cut points put it within
+    1/steps of the exact mean-rank percentile, and the sketch's rank error adds at most
+    1/steps + 1/accuracy: about 0.005 with the defaults, inside the 0.01 target.
     Equal capitals get equal values and a larger capital never gets a smaller one.
     Returns the leads with ``percentil_capital_uf`` added.
     """

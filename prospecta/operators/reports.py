@@ -301,22 +301,23 @@ def run_summary(
     month: str, extract: DataFrame, sector_partners: DataFrame, leads: DataFrame, labels: DataFrame,
     blacklisted_rule: Column,
 ) -> DataFrame:
-    """One row of headline counts for the month; each count is a one-row aggregate and the
-    rows are joined on a constant key."""
-    def one(df: DataFrame, *aggs: Column) -> DataFrame:
-        return df.agg(*aggs).withColumn("_k", F.lit(1))
-
-    parts = [
-        one(extract, F.count(F.lit(1)).alias("leads"), F.countDistinct("cnpj_basico").alias("companies")),
-        one(sector_partners, F.count(F.lit(1)).alias("partners")),
-        one(leads, F.count_if(~blacklisted_rule).alias("qualified"),
-            F.count_if(blacklisted_rule).alias("blacklisted")),
-        one(labels, F.count(F.lit(1)).alias("groups")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, "_k", "inner")
-    return out.select(
-        F.lit(month).alias("competencia"),
-        *[F.col(c).cast("long").alias(c) for c in ("leads", "companies", "partners", "qualified", "blacklisted", "groups")],
+    """One row of headline counts for the month.
+
+    Each source is reduced to one row by its own global aggregate, the rows are stacked,
+    and one more aggregate folds them into a single row: no joins between the counts.
+    """
+    names = ("leads", "companies", "partners", "qualified", "blacklisted", "groups")
+
+    def one(df: DataFrame, **aggs: Column) -> DataFrame:
+        cols = [aggs[n].cast("long").alias(n) if n in aggs else F.lit(None).cast("long").alias(n) for n in names]
+        return df.agg(*cols)
+
+    stacked = (
+        one(extract, leads=F.count(F.lit(1)), companies=F.countDistinct("cnpj_basico"))
+        .unionByName(one(sector_partners, partners=F.count(F.lit(1))))
+        .unionByName(one(leads, qualified=F.count_if(~blacklisted_rule), blacklisted=F.count_if(blacklisted_rule)))
+        .unionByName(one(labels, groups=F.count(F.lit(1))))
+    )
+    return stacked.agg(
+        F.lit(month).alias("competencia"), *[F.max(n).cast("long").alias(n) for n in names]
     )

@@ -69,7 +69,7 @@ def plan_text(df) -> str:
 
 
 def test_lead_plans_stay_in_the_jvm_without_cartesian_products(spark, small):
-    for name in ("sector_extract", "lead_score", "qualified_leads", "contact_list", "state_ranking"):
+    for name in ("sector_extract", "lead_score", "qualified_leads", "contact_list", "state_ranking", "run_summary"):
         plan = plan_text(getattr(jobs, name)(spark, small))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, f"{name} plan contains {bad}"

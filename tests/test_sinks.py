@@ -58,3 +58,21 @@ def test_contact_files_hold_one_value_per_line(spark, small, scratch_dir):
     sinks.write_lines(phones, "telefone", path)
     lines = [r["value"] for r in spark.read.text(path).collect()]
     assert lines == [r["telefone"] for r in phones.orderBy("position").collect()]
+
+
+def test_exports_follow_view_order(spark, small, scratch_dir):
+    from prospecta.plans import exports
+
+    run = LeadRun(spark, small)
+    slice_path = os.path.join(scratch_dir, "slice")
+    exports.write_export_slice(spark, small, slice_path, n=100)
+    written = spark.read.option("header", True).csv(slice_path)
+    assert written.columns == list(reports.LIST_PRESET)
+    expected = [r["cnpj"] for r in contacts.export_slice(run.scored, 100).orderBy("position").collect()]
+    assert [r["cnpj"] for r in written.collect()] == expected
+    contact_path = os.path.join(scratch_dir, "contacts")
+    exports.write_contact_list(spark, small, contact_path)
+    back = spark.read.option("header", True).csv(contact_path)
+    assert [r["cnpj"] for r in back.collect()] == [
+        r["cnpj"] for r in contacts.contact_list(run.scored).orderBy("position").collect()
+    ]
