@@ -83,3 +83,27 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     assert "nome_cidade_exterior" not in plan and "loaded_at" not in plan
     companies = plan_text(jobs.sector_extract(spark, small))
     assert "ente_federativo" not in companies and "loaded_at" not in companies
+
+
+def test_approximate_percentile_on_skewed_states(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [("SP", f"S{i:05d}", 0.0 if i % 5 < 2 else float(rng.randrange(1, 2000))) for i in range(6000)]
+    rows += [("AC", "A1", 10.0), ("RR", "R1", 5.0), ("RR", "R2", 5.0), (None, "N1", 1.0)]
+    leads = spark.createDataFrame(rows, "uf string, cnpj string, capital_social double")
+    approx = {r["cnpj"]: r["percentil_capital_uf"] for r in features.approx_capital_percentile(leads).collect()}
+    by_state = {}
+    for uf, key, cap in rows:
+        by_state.setdefault(uf, []).append((cap, key))
+    for uf, members in by_state.items():
+        for cap, key in members:
+            if uf is None:
+                assert approx[key] is None
+                continue
+            lt = sum(1 for c, _ in members if c < cap)
+            eq = sum(1 for c, _ in members if c == cap)
+            exact = (lt + (eq + 1) / 2) / len(members)
+            assert abs(approx[key] - exact) <= 0.01, (uf, key, approx[key], exact)
+    sp = sorted((cap, approx[key]) for uf, key, cap in rows if uf == "SP")
+    assert all(a[1] <= b[1] for a, b in zip(sp, sp[1:]))
