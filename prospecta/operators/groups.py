@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospecta.operators.ordering import with_position
@@ -166,3 +166,33 @@ def with_groups(leads: DataFrame, per_company: DataFrame) -> DataFrame:
     return leads.join(per_company, "cnpj_basico", "left").withColumn(
         "qtd_empresas_grupo", F.coalesce(F.col("qtd_empresas_grupo"), F.lit(0)).cast("long")
     )
+
+
+def group_summary(members: DataFrame, labels: DataFrame, leads: DataFrame, qualified: Column) -> DataFrame:
+    """One row per corporate group for account-level selling: its label, sites, states,
+    total company capital, best lead score and number of qualified sites.
+
+    Company capital is counted once per company (the greatest capital of its sites), so
+    branches do not inflate the total. Every aggregate is partial, so a group holding a
+    third of all companies is no hot task.
+    """
+    sites = leads.join(members, "cnpj_basico", "inner").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("qtd_estabelecimentos"),
+        F.countDistinct("uf").alias("ufs_distintas"),
+        F.max("lead_score").alias("best_lead_score"),
+        F.count_if(qualified).alias("qualified_leads"),
+    )
+    capital = (
+        leads.groupBy("cnpj_basico").agg(F.max(F.coalesce(F.col("capital_social"), F.lit(0.0))).alias("c"))
+        .join(members, "cnpj_basico", "inner")
+        .groupBy("group_id").agg(F.sum("c").alias("capital_total"))
+    )
+    rows = labels.join(sites, "group_id", "inner").join(capital, "group_id", "inner")
+    order = [
+        F.col("qtd_empresas_grupo").desc(), F.col("capital_total").desc(), F.col("group_id").asc(),
+    ]
+    return with_position(rows, order).select(
+        "group_id", "nome_grupo_economico", "qtd_empresas_grupo", "leader_cnpj_basico",
+        F.col("qtd_estabelecimentos").cast("long"), F.col("ufs_distintas").cast("long"),
+        "capital_total", "best_lead_score", F.col("qualified_leads").cast("long"), "position",
+    )

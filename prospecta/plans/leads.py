@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta import config
-from prospecta.operators import contacts, enrich, extract, features, groups, reports, segments
+from prospecta.operators import changes, contacts, enrich, extract, features, groups, reports, segments
 from prospecta.operators.ordering import by_score, top_k
-from prospecta.sources.registry import Snapshot, read_snapshot
+from prospecta.sources.registry import Snapshot, latest_month, read_snapshot, read_table
 
 
 class LeadRun:
@@ -441,3 +441,16 @@ def sql_views_of_leads(spark, root) -> DataFrame:
 
     run = LeadRun(spark, root)
     return sql_views.register_views(spark, run.leads, run.sector_partners)
+
+
+def group_summary(spark, root) -> DataFrame:
+    """One row per corporate group: label, sites, states, total capital, best score."""
+    run = LeadRun(spark, root)
+    return groups.group_summary(run.groups, run.group_labels, run.scored, ~segments.is_blacklisted())
+
+
+def site_changes(spark, root) -> DataFrame:
+    """Sites whose status, e-mail or activity changed since the previous snapshot."""
+    table = read_table(spark, root, "establishments")
+    month = latest_month(table)
+    return changes.site_changes(table, month, changes.previous_month(table, month))

@@ -521,3 +521,39 @@ LEAD_SEARCH_SQL = f"WITH {_SCORED}\nSELECT cnpj, razao_social, nome_fantasia, le
 FILTER_LEADS_SQL = f"""WITH {_GROUPS}
 SELECT cnpj, uf, regiao, bucket_capital, bucket_idade, lead_score, qtd_empresas_grupo FROM leads"""
 
+
+GROUP_SUMMARY_SQL = f"""WITH {_GROUPS},
+per_site AS (
+  SELECT g.group_id, count(*) AS qtd_estabelecimentos, count(DISTINCT s.uf) AS ufs_distintas,
+    max(s.lead_score) AS best_lead_score, count(*) FILTER (WHERE s.is_qualified) AS qualified_leads
+  FROM scored s JOIN corporate_groups g ON s.cnpj_basico = g.cnpj_basico GROUP BY g.group_id
+),
+per_company AS (
+  SELECT g.group_id, sum(r.capital_social) AS capital_total
+  FROM rollup r JOIN corporate_groups g ON r.cnpj_basico = g.cnpj_basico GROUP BY g.group_id
+)
+SELECT l.group_id, l.nome_grupo_economico, l.qtd_empresas_grupo, l.leader_cnpj_basico,
+  p.qtd_estabelecimentos, p.ufs_distintas, c.capital_total, p.best_lead_score, p.qualified_leads,
+  row_number() OVER (ORDER BY l.qtd_empresas_grupo DESC, c.capital_total DESC, l.group_id) AS position
+FROM group_labels l JOIN per_site p ON l.group_id = p.group_id JOIN per_company c ON l.group_id = c.group_id"""
+
+SITE_CHANGES_SQL = """WITH months AS (
+  SELECT max(competencia) AS m,
+    (SELECT max(competencia) FROM establishments
+     WHERE competencia < (SELECT max(competencia) FROM establishments)) AS p
+  FROM establishments
+),
+now AS (SELECT DISTINCT cnpj_basico, cnpj_ordem, cnpj_dv, situacao_cadastral, email, cnae_principal
+        FROM establishments WHERE competencia = (SELECT m FROM months)),
+before AS (SELECT DISTINCT cnpj_basico, cnpj_ordem, cnpj_dv, situacao_cadastral, email, cnae_principal
+           FROM establishments WHERE competencia = (SELECT p FROM months)),
+pairs AS (
+  SELECT b.cnpj_basico, b.cnpj_ordem, b.cnpj_dv,
+    b.situacao_cadastral AS s0, n.situacao_cadastral AS s1, b.email AS e0, n.email AS e1,
+    b.cnae_principal AS c0, n.cnae_principal AS c1
+  FROM before b JOIN now n USING (cnpj_basico, cnpj_ordem, cnpj_dv)
+)
+SELECT cnpj_basico, cnpj_ordem, cnpj_dv, 'situacao_cadastral' AS field, s0 AS previous, s1 AS current
+  FROM pairs WHERE s0 IS DISTINCT FROM s1
+UNION ALL SELECT cnpj_basico, cnpj_ordem, cnpj_dv, 'email', e0, e1 FROM pairs WHERE e0 IS DISTINCT FROM e1
+UNION ALL SELECT cnpj_basico, cnpj_ordem, cnpj_dv, 'cnae_principal', c0, c1 FROM pairs WHERE c0 IS DISTINCT FROM c1"""
