@@ -54,11 +54,10 @@ def partner_incidence(
 def star_edges(incidence: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
     """Edges (hi, lo) linking every company of a key to the key's smallest company."""
     hubs = incidence.groupBy(*key).agg(F.min("cnpj_basico").alias("lo"))
-    return (
+    return _by_hi(
         incidence.join(hubs, list(key), "inner")
         .filter(F.col("cnpj_basico") != F.col("lo"))
         .select(F.col("cnpj_basico").alias("hi"), "lo")
-        .distinct()
     )
 
 
@@ -67,13 +66,22 @@ def _smallest_lower(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
 
 
+def _by_hi(edges: DataFrame) -> DataFrame:
+    """De-duplicate edges while hash-partitioning them by ``hi``.
+
+    Partitioning by ``hi`` also clusters equal (hi, lo) pairs, so the de-duplication
+    needs no second exchange, and the next step's per-node minimum and its join on
+    ``hi`` reuse this partitioning instead of shuffling the edge list again.
+    """
+    return edges.repartition("hi").distinct()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node to the smallest node around its smaller neighbour."""
     m = _smallest_lower(edges)
-    return (
+    return _by_hi(
         edges.join(m, edges["lo"] == m["node"], "left")
         .select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo"))
-        .distinct()
     )
 
 
@@ -85,7 +93,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.col("lo").alias("hi"), F.col("m").alias("lo")
     )
     centres = m.select(F.col("node").alias("hi"), F.col("m").alias("lo"))
-    return spokes.unionByName(centres).distinct()
+    return _by_hi(spokes.unionByName(centres))
 
 
 def _unsettled(edges: DataFrame) -> int:

@@ -154,36 +154,51 @@ def state_leads(leads: DataFrame, uf: str = "SP") -> DataFrame:
 def segment_rows(leads: DataFrame) -> DataFrame:
     """(segment, lead columns..., motivo_exclusao, sort keys) for the twelve segments.
 
-    Each segment is a filter of the same lead table; the union is numbered in one pass
-    by ``segment_membership``.
+    One pass over the leads: each lead gets the array of segments it belongs to and is
+    exploded into one row per segment. Membership of the top 100 comes from a broadcast
+    of those 100 keys (a size fixed by the segment's definition).
     """
-    good = qualified_rows(leads).withColumn("motivo_exclusao", F.lit(None).cast("string"))
-    bad = leads.filter(is_blacklisted()).withColumn("motivo_exclusao", exclusion_reason("report"))
-    score_keys = [(-F.col("lead_score")).alias("_k1"), F.col("cnpj").alias("_k2"),
-                  F.lit(0.0).alias("_k3"), F.lit("").alias("_k4")]
-    group_keys = [(-F.col("qtd_empresas_grupo").cast("double")).alias("_k1"),
-                  F.col("nome_grupo_economico").alias("_k2"),
-                  (-F.col("lead_score")).alias("_k3"), F.col("cnpj").alias("_k4")]
-
-    def tag(df: DataFrame, name: str, keys) -> DataFrame:
-        return df.select(F.lit(name).alias("segment"), "*", *keys)
-
-    top = top_k(good, by_score(), 100).drop("position")
-    parts = [
-        tag(top, "top_100", score_keys),
-        tag(good.filter(newly_founded_filter()), "recem_criadas", score_keys),
-        tag(good.filter(large_established_filter()), "grandes_consolidadas", score_keys),
-        tag(good.filter(by_signals_filter()), "contataveis", score_keys),
-        tag(good.filter(F.col("qtd_empresas_grupo") >= F.lit(2)), "grupos_economicos", group_keys),
-        tag(good, "base_completa", score_keys),
+    blacklisted = is_blacklisted()
+    good = ~blacklisted
+    top = top_k(leads.filter(good).select("cnpj", "lead_score"), by_score(), 100).select(
+        "cnpj", F.lit(True).alias("_top")
+    )
+    rows = leads.join(F.broadcast(top), "cnpj", "left")
+    def score_keys():
+        return [
+            (-F.col("lead_score")).alias("_k1"), F.col("cnpj").alias("_k2"),
+            F.lit(0.0).alias("_k3"), F.lit("").alias("_k4"),
+        ]
+
+    group_keys = [
+        (-F.col("qtd_empresas_grupo").cast("double")).alias("_k1"),
+        F.col("nome_grupo_economico").alias("_k2"),
+        (-F.col("lead_score")).alias("_k3"), F.col("cnpj").alias("_k4"),
+    ]
+
+    def tag(name: str, cond, keys=None):
+        return F.when(cond, F.struct(F.lit(name).alias("segment"), *(keys or score_keys())))
+
+    tags = [
+        tag("top_100", F.coalesce(F.col("_top"), F.lit(False))),
+        tag("recem_criadas", good & newly_founded_filter()),
+        tag("grandes_consolidadas", good & large_established_filter()),
+        tag("contataveis", good & by_signals_filter()),
+        tag("grupos_economicos", good & (F.col("qtd_empresas_grupo") >= F.lit(2)), group_keys),
+        tag("base_completa", good),
     ]
     for uf in config.TOP_REAL_ESTATE_STATES:
-        parts.append(tag(good.filter(F.col("uf") == F.lit(uf)), f"uf_{uf.lower()}", score_keys))
-    parts.append(tag(bad, "lista_negra", score_keys))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        tags.append(tag(f"uf_{uf.lower()}", good & (F.col("uf") == F.lit(uf))))
+    tags.append(tag("lista_negra", blacklisted))
+    memberships = F.filter(F.array(*tags), lambda t: t.isNotNull())
+    exploded = rows.withColumn(
+        "motivo_exclusao",
+        F.when(blacklisted, exclusion_reason("report")).otherwise(F.lit(None).cast("string")),
+    ).select("*", F.explode(memberships).alias("_t"))
+    return exploded.select(
+        F.col("_t.segment").alias("segment"), *leads.columns, "motivo_exclusao",
+        *[F.col(f"_t.{k}").alias(k) for k in ("_k1", "_k2", "_k3", "_k4")],
+    )
 
 
 def segment_membership(leads: DataFrame) -> DataFrame:

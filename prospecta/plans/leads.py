@@ -56,14 +56,20 @@ class LeadRun:
         (graph input, company statistics, row features, state percentile)."""
         return self.extract.checkpoint(eager=True)
 
+    @cached_property
+    def shared_partners(self) -> DataFrame:
+        """The sector partners checkpointed once for the enrichment (graph input and
+        partner statistics)."""
+        return self.sector_partners.checkpoint(eager=True)
+
     @cached_property
     def company_tables(self):
-        return enrich.company_features(self.shared_extract, self.sector_partners)
+        return enrich.company_features(self.shared_extract, self.shared_partners)
 
     @cached_property
     def leads_plan(self) -> DataFrame:
         """The enriched 45-column lead table as a plan."""
-        return enrich.qualify(self.shared_extract, self.sector_partners, self.cfg, self.company_tables[0])
+        return enrich.qualify(self.shared_extract, self.shared_partners, self.cfg, self.company_tables[0])
 
     @cached_property
     def leads(self) -> DataFrame:
