@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospecta import config
@@ -18,6 +18,7 @@ from prospecta.functions import (
     age_band, age_years, capital_band, email_domain, in_states, looks_like_spe,
     own_domain, parse_start_date, region, round_half_even, valid_email, valid_phone,
 )
+from prospecta.operators.ordering import with_running_sum
 
 def filled_capital():
     """Capital with null as 0."""
@@ -132,31 +133,21 @@ def capital_percentile(leads: DataFrame, by: str = "uf") -> DataFrame:
 
     Tied capitals share the mean of their ranks; the value is rank / group size, two
     decimals, halves to even. The ranking runs on the (group, capital) counts, which are
-    far fewer than the leads, and the result joins back on (group, capital).
-    Returns (by, capital_social, percentil_capital_uf).
+    far fewer than the leads; their running totals are computed over range partitions
+    (a state holding a third of the leads is spread over many tasks), and the result
+    joins back on (group, capital). Returns (by, capital_social, percentil_capital_uf).
     """
     counts = (
         leads.filter(F.col(by).isNotNull())
         .groupBy(by, filled_capital().alias("capital_social"))
         .agg(F.count(F.lit(1)).alias("ties"))
     )
-    running = Window.partitionBy(by).orderBy("capital_social").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(by)
-    ranked = (
-        counts.withColumn("upto", F.sum("ties").over(running))
-        .withColumn("size", F.sum("ties").over(whole))
-        .withColumn(
-            "percentil_capital_uf",
-            round_half_even(
-                ((F.col("upto") - F.col("ties")) + (F.col("ties") + F.lit(1)) / F.lit(2.0))
-                / F.col("size"),
-                2,
-            ),
-        )
-    )
-    return ranked.select(by, "capital_social", "percentil_capital_uf")
+    sizes = counts.groupBy(by).agg(F.sum("ties").alias("size"))
+    ranked = with_running_sum(
+        counts, [F.col("capital_social").asc()], "ties", partition_by=[by], name="upto"
+    ).join(sizes, by, "inner")
+    pct = ((F.col("upto") - F.col("ties")) + (F.col("ties") + F.lit(1)) / F.lit(2.0)) / F.col("size")
+    return ranked.select(by, "capital_social", round_half_even(pct, 2).alias("percentil_capital_uf"))
 
 
 def with_capital_percentile(leads: DataFrame, by: str = "uf") -> DataFrame:

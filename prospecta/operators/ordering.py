@@ -77,3 +77,42 @@ def by_score(score: str = "lead_score", key: str = "cnpj") -> list[Column]:
 
 def by_capital(capital: str = "capital_social", key: str = "cnpj") -> list[Column]:
     return [F.col(capital).desc_nulls_last(), F.col(key).asc_nulls_last()]
+
+
+def with_running_sum(
+    df: DataFrame,
+    order: Sequence[Column],
+    weight: str,
+    partition_by: Sequence[str] = (),
+    name: str = "running_sum",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows up to and including this one in
+    ``order`` within its group.
+
+    Rows are range-partitioned on (group, order), so a group holding a third of all rows
+    is spread over many tasks. Each task sums its own rows; the totals of the earlier
+    partitions of the same group come from a tiny broadcast table. ``order`` must be total.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = list(partition_by)
+    keys = [F.col(c).asc_nulls_last() for c in groups] + list(order)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy(_PID, *groups).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    totals = ranged.groupBy(_PID, *groups).agg(F.sum(weight).alias("_total"))
+    earlier = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn(_OFFSET, F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total")
+    return (
+        ranged.withColumn("_pos_local", F.sum(weight).over(inside))
+        .join(F.broadcast(offsets), [_PID, *groups], "inner")
+        .withColumn(name, F.col(_OFFSET) + F.col("_pos_local"))
+        .drop(_PID, _OFFSET, "_pos_local")
+    )
