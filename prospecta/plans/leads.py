@@ -403,10 +403,17 @@ def lead_detail(spark, root, cnpj: str | None = None) -> DataFrame:
 
 
 def select_leads_by_key(spark, root, keys: Iterable[str] | DataFrame | None = None) -> DataFrame:
-    """Full enriched rows of a set of leads (default: the 1000 best-scored leads)."""
+    """Full enriched rows of a set of leads.
+
+    Without ``keys``, the keys are every selected site of the month as stored: repeated
+    rows repeat a key, and sites without a company row give keys the lead table lacks.
+    """
     run = LeadRun(spark, root)
     if keys is None:
-        keys = top_k(run.scored.select("cnpj", "lead_score"), by_score(), 1000)
+        sites = run.snap.establishments.filter(
+            extract.sector_filter(run.cfg.sector_code, run.cfg.active_status)
+        )
+        keys = sites.select(F.concat("cnpj_basico", "cnpj_ordem", "cnpj_dv").alias("cnpj"))
     return reports.select_by_key(run.leads, keys)
 
 

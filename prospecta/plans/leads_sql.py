@@ -480,7 +480,7 @@ FROM leads WHERE cnpj IN (SELECT cnpj FROM best)"""
 
 SELECT_LEADS_BY_KEY_SQL = f"""WITH {_GROUPS}
 SELECT {_LEAD_COLUMNS} FROM leads
-WHERE cnpj IN (SELECT cnpj FROM scored ORDER BY lead_score DESC, cnpj LIMIT 1000)"""
+WHERE cnpj IN (SELECT cnpj_basico || cnpj_ordem || cnpj_dv FROM sites)"""
 
 SEGMENT_KPIS_SQL = f"""WITH {_SCORED}
 SELECT count(*) AS leads, avg(lead_score) AS score_mean, sum(capital_social) AS capital_total,

@@ -107,3 +107,16 @@ def test_approximate_percentile_on_skewed_states(spark):
             assert abs(approx[key] - exact) <= 0.01, (uf, key, approx[key], exact)
     sp = sorted((cap, approx[key]) for uf, key, cap in rows if uf == "SP")
     assert all(a[1] <= b[1] for a, b in zip(sp, sp[1:]))
+
+
+def test_running_sum_matches_brute_force_with_a_hot_group(spark):
+    from prospecta.operators.ordering import with_running_sum
+
+    rows = [("HOT", i, (i * 7) % 5 + 1) for i in range(3000)] + [("COLD", i, 2) for i in range(7)] + [("ONE", 0, 9)]
+    df = spark.createDataFrame(rows, "g string, k long, w long")
+    got = {(r["g"], r["k"]): r["running_sum"] for r in with_running_sum(df, [F.col("k").asc()], "w", ["g"], partitions=6).collect()}
+    expected, totals = {}, {}
+    for g, k, w in sorted(rows):
+        totals[g] = totals.get(g, 0) + w
+        expected[(g, k)] = totals[g]
+    assert got == expected
