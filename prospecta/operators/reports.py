@@ -91,6 +91,36 @@ def partner_portfolio(sector_partners: DataFrame) -> DataFrame:
     )
 
 
+def document_kind(doc: Column) -> Column:
+    """Kind of a partner document: 'placeholder' (the shared masked ***000000**),
+    'person' (a masked person document ***NNNNNN**), 'entity' (14 digits), else 'other'."""
+    return (
+        F.when(doc == F.lit("***000000**"), F.lit("placeholder"))
+        .when(doc.rlike(r"^\*\*\*[0-9]{6}\*\*$"), F.lit("person"))
+        .when(doc.rlike(r"^[0-9]{14}$"), F.lit("entity"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def partner_hubs(sector_partners: DataFrame) -> DataFrame:
+    """Partner documents by the number of sector companies listing them, with their kind
+    and the number of distinct names seen with them; many names on one document point
+    to a masked or placeholder document that would merge unrelated companies."""
+    per_doc = (
+        sector_partners.filter(F.col("cpf_cnpj_socio").isNotNull())
+        .groupBy("cpf_cnpj_socio")
+        .agg(
+            F.countDistinct("cnpj_basico").alias("qtd_empresas"),
+            F.countDistinct("nome_socio").alias("qtd_nomes"),
+        )
+        .withColumn("kind", document_kind(F.col("cpf_cnpj_socio")))
+    )
+    order = [F.col("qtd_empresas").desc(), F.col("cpf_cnpj_socio").asc()]
+    return with_position(per_doc, order).select(
+        "cpf_cnpj_socio", "kind", "qtd_empresas", "qtd_nomes", "position"
+    )
+
+
 def partner_roster(sector_partners: DataFrame, leads: DataFrame) -> DataFrame:
     """Partners of every lead company with how many other sector companies each holds."""
     companies = leads.select("cnpj_basico").distinct()

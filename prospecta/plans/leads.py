@@ -467,3 +467,8 @@ def site_changes(spark, root) -> DataFrame:
     table = read_table(spark, root, "establishments")
     month = latest_month(table)
     return changes.site_changes(table, month, changes.previous_month(table, month))
+
+
+def partner_hubs(spark, root) -> DataFrame:
+    """Partner documents ranked by the number of sector companies listing them."""
+    return reports.partner_hubs(LeadRun(spark, root).sector_partners)

@@ -557,3 +557,12 @@ SELECT cnpj_basico, cnpj_ordem, cnpj_dv, 'situacao_cadastral' AS field, s0 AS pr
   FROM pairs WHERE s0 IS DISTINCT FROM s1
 UNION ALL SELECT cnpj_basico, cnpj_ordem, cnpj_dv, 'email', e0, e1 FROM pairs WHERE e0 IS DISTINCT FROM e1
 UNION ALL SELECT cnpj_basico, cnpj_ordem, cnpj_dv, 'cnae_principal', c0, c1 FROM pairs WHERE c0 IS DISTINCT FROM c1"""
+
+PARTNER_HUBS_SQL = rf"""WITH {_BASE}
+SELECT cpf_cnpj_socio,
+  CASE WHEN cpf_cnpj_socio = '***000000**' THEN 'placeholder'
+       WHEN regexp_full_match(cpf_cnpj_socio, '\*\*\*[0-9]{{6}}\*\*') THEN 'person'
+       WHEN regexp_full_match(cpf_cnpj_socio, '[0-9]{{14}}') THEN 'entity' ELSE 'other' END AS kind,
+  count(DISTINCT cnpj_basico) AS qtd_empresas, count(DISTINCT nome_socio) AS qtd_nomes,
+  row_number() OVER (ORDER BY count(DISTINCT cnpj_basico) DESC, cpf_cnpj_socio) AS position
+FROM sector_partners WHERE cpf_cnpj_socio IS NOT NULL GROUP BY cpf_cnpj_socio"""
