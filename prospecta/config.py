@@ -42,8 +42,9 @@ FREE_MAIL_DOMAINS = (
 )
 
 # Validation patterns: e-mail (ASCII letters in any case) and a bare 8-11 digit phone.
-EMAIL_PATTERN = r"(?i)^[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}$"
-PHONE_PATTERN = r"^[0-9]{8,11}$"
+# Both are anchored at the very end of the text (\z), so a trailing line break fails.
+EMAIL_PATTERN = r"(?i)^[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}\z"
+PHONE_PATTERN = r"^[0-9]{8,11}\z"
 
 # Age bands (years) and capital bands (BRL): right-closed intervals (low, high] with labels.
 AGE_BANDS = (

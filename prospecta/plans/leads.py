@@ -399,7 +399,7 @@ def lead_detail(spark, root, cnpj: str | None = None) -> DataFrame:
     if cnpj is None:
         first = shortlist.filter(F.col("position") == 1).first()
         cnpj = first["cnpj"] if first else ""
-    return reports.lead_detail(run.leads, shortlist, cnpj)
+    return reports.lead_detail(run.leads_plan, shortlist, cnpj)
 
 
 def select_leads_by_key(spark, root, keys: Iterable[str] | DataFrame | None = None) -> DataFrame:
@@ -414,7 +414,7 @@ def select_leads_by_key(spark, root, keys: Iterable[str] | DataFrame | None = No
             extract.sector_filter(run.cfg.sector_code, run.cfg.active_status)
         )
         keys = sites.select(F.concat("cnpj_basico", "cnpj_ordem", "cnpj_dv").alias("cnpj"))
-    return reports.select_by_key(run.leads, keys)
+    return reports.select_by_key(run.leads_plan, keys)
 
 
 def segment_kpis(spark, root, segment: str | None = None) -> DataFrame:
@@ -435,7 +435,7 @@ def state_ranking(spark, root) -> DataFrame:
 
 def display_columns(spark, root, preset: str = "report", extra=()) -> DataFrame:
     """Enriched leads projected onto a column preset."""
-    return reports.display_columns(LeadRun(spark, root).leads, preset, extra)
+    return reports.display_columns(LeadRun(spark, root).leads_plan, preset, extra)
 
 
 def lead_search(spark, root, name: str = "", cnpj: str = "") -> DataFrame:
@@ -445,7 +445,7 @@ def lead_search(spark, root, name: str = "", cnpj: str = "") -> DataFrame:
 
 def filter_leads(spark, root, **criteria) -> DataFrame:
     """Enriched leads meeting every given criterion (none: all leads)."""
-    return reports.filter_leads(LeadRun(spark, root).leads, **criteria)
+    return reports.filter_leads(LeadRun(spark, root).leads_plan, **criteria)
 
 
 def sql_views_of_leads(spark, root) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Rows arrive in load order, and a row of an older month can arrive after newer ones. Each
 micro-batch is reduced to one row per site key (greatest month, earliest load among
-copies) and upserted into a stored current-state table. The table is partitioned into
+copies) and upserted into a stored current-state table. Both rules are maximums, so the
+final table does not depend on the order in which rows arrive or on how they are cut
+into batches. The table is partitioned into
 hash buckets of the key, so a batch rewrites only the buckets it touches. The merge
 keeps the greater month, so replaying a batch after a failure changes nothing, and a
 restart from the stream checkpoint gives the same table.

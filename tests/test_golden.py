@@ -142,3 +142,14 @@ def test_shared_phone_dedup_keeps_best_and_appends_phoneless(spark):
 def test_null_age_does_not_blacklist(spark):
     df = enrich.scored_leads(extract_rows(spark, [lead("00000001", capital_social=60000.0, telefone1="33334444")]))
     assert df.select(segments.is_blacklisted()).first()[0] is False
+
+
+def test_validation_needs_the_whole_text(spark):
+    df = spark.createDataFrame(
+        [("a@alfa.com\n", "33334444\n"), ("a@alfa.com", "33334444"), ("A@ALFA.COM ", " 33334444")],
+        "email string, telefone1 string",
+    )
+    from prospecta.functions import valid_email, valid_phone
+
+    got = [tuple(r) for r in df.select(valid_email(F.col("email")), valid_phone(F.col("telefone1"))).collect()]
+    assert got == [(False, False), (True, True), (False, False)]
