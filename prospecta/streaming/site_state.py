@@ -86,9 +86,13 @@ def read_state(spark: SparkSession, out: str) -> DataFrame:
 
 
 def latest_site_state_stream(spark: SparkSession, root: str, out: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int = 1, buckets: int = 16) -> DataFrame:
     """Stream ``<root>/establishments.parquet`` into a current-state table under ``out``
-    (default: a new folder under the checkpoint folder) and return that table."""
+    (default: a new folder under the checkpoint folder) and return that table.
+
+    ``buckets`` sets how finely the state table is split; a batch rewrites only the
+    buckets it touches, so large tables want more buckets (for example one per 1-2
+    million sites)."""
     out = out or scratch_path(spark, "site-state")
     schema = spark.read.parquet(f"{root.rstrip('/')}/establishments.parquet").schema
     stream = (
@@ -97,5 +101,5 @@ def latest_site_state_stream(spark: SparkSession, root: str, out: str | None = N
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(root)
     )
-    run_site_state(stream, out)
+    run_site_state(stream, out, buckets)
     return read_state(spark, out)
