@@ -10,7 +10,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "prospecta", **conf: str) -> SparkSession:
-    """A session with the settings the jobs are tuned for (AQE on, UTC, no UI)."""
+    """A session with the settings the jobs are tuned for: adaptive execution with skew
+    handling, UTC, no UI, and checkpoint files removed once nothing references them."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -20,6 +21,7 @@ def build_session(master: str = "local[*]", app: str = "prospecta", **conf: str)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
