@@ -65,8 +65,12 @@ def qualify(
     leads = scored_leads(extract, cfg)
     if per_company is None:
         per_company, _, _ = company_features(extract, sector_partners)
-    leads = leads.join(per_company, "cnpj_basico", "left")
-    leads = features.with_capital_percentile(leads)
+    # The percentile needs only state and capital: rank the row-level leads, so the
+    # company and group tables are not part of its plan.
+    percentile = features.capital_percentile(leads)
+    leads = leads.join(per_company, "cnpj_basico", "left").join(
+        percentile, ["uf", "capital_social"], "left"
+    )
     return leads.select(
         *[
             F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
