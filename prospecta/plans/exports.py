@@ -39,4 +39,5 @@ def write_email_list(spark: SparkSession, root: str, path: str) -> None:
 
 
 def exported_count(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", True).csv(path).count()
+    """Rows of an exported header CSV; quoted line breaks stay inside their row."""
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()

@@ -16,6 +16,7 @@ from prospecta.operators import reports, segments
 from prospecta.plans import ingest
 from prospecta.plans.leads import LeadRun
 from prospecta.session import scratch_path
+from prospecta.sources import extracts
 from prospecta.sources.registry import snapshot
 
 SUMMARY_COLUMNS = ("competencia", "leads", "partners", "qualified", "blacklisted", "groups")
@@ -51,7 +52,7 @@ def refresh(spark: SparkSession, files: DataFrame, out: str, cfg: config.LeadCon
     ).select(
         F.lit(month).alias("competencia"),
         F.col("leads").cast("long"),
-        F.lit(spark.read.option("header", True).csv(f"{target}/partners").count()).cast("long").alias("partners"),
+        F.lit(extracts.read_sector_partners(spark, f"{target}/partners").count()).cast("long").alias("partners"),
         F.col("qualified").cast("long"),
         F.col("blacklisted").cast("long"),
         F.lit(groups).cast("long").alias("groups"),
