@@ -54,46 +54,50 @@ def partner_incidence(
 def star_edges(incidence: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
     """Edges (hi, lo) linking every company of a key to the key's smallest company."""
     hubs = incidence.groupBy(*key).agg(F.min("cnpj_basico").alias("lo"))
-    return _by_hi(
-        incidence.join(hubs, list(key), "inner")
+    return (
+        incidence.join(hubs, _same(*((incidence[k], hubs[k]) for k in key)), "inner")
         .filter(F.col("cnpj_basico") != F.col("lo"))
         .select(F.col("cnpj_basico").alias("hi"), "lo")
+        .distinct()
     )
 
 
-def _smallest_lower(edges: DataFrame) -> DataFrame:
-    """Per node with a smaller neighbour: the smallest such neighbour."""
-    return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+def _same(*columns: tuple[Column, Column]) -> Column:
+    """Equality of column pairs, as a join condition that Spark can split under skew.
 
+    A side that is already partitioned by the plain column (an aggregate, for instance)
+    gets no exchange of its own, and then a hub's rows all meet in one task. Comparing
+    structs makes both sides plain exchanges, whose large partitions are split.
+    """
+    return F.struct(*(a.alias(f"k{i}") for i, (a, _) in enumerate(columns))) == F.struct(
+        *(b.alias(f"k{i}") for i, (_, b) in enumerate(columns))
+    )
 
-def _by_hi(edges: DataFrame) -> DataFrame:
-    """De-duplicate edges while hash-partitioning them by ``hi``.
 
-    Partitioning by ``hi`` also clusters equal (hi, lo) pairs, so the de-duplication
-    needs no second exchange, and the next step's per-node minimum and its join on
-    ``hi`` reuse this partitioning instead of shuffling the edge list again.
-    """
-    return edges.repartition("hi").distinct()
+def _smallest_lower(edges: DataFrame) -> DataFrame:
+    """Per node with a smaller neighbour: the smallest such neighbour."""
+    return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node to the smallest node around its smaller neighbour."""
     m = _smallest_lower(edges)
-    return _by_hi(
-        edges.join(m, edges["lo"] == m["node"], "left")
+    return (
+        edges.join(m, _same((edges["lo"], m["node"])), "left")
         .select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo"))
+        .distinct()
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Re-attach each node's smaller neighbours (and itself) to the smallest of them."""
     m = _smallest_lower(edges)
-    joined = edges.join(m, edges["hi"] == m["node"], "inner")
+    joined = edges.join(m, _same((edges["hi"], m["node"])), "inner")
     spokes = joined.filter(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo")
     )
     centres = m.select(F.col("node").alias("hi"), F.col("m").alias("lo"))
-    return _by_hi(spokes.unionByName(centres))
+    return spokes.unionByName(centres).distinct()
 
 
 def _unsettled(edges: DataFrame) -> int:
