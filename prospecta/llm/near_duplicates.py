@@ -33,7 +33,8 @@ from prospecta.session import checkpoint_dir
 BITS = 64
 SHINGLE = 3
 MAX_DISTANCE = 2
-CROWDED = 32
+#: A fingerprint has 65 values within one bit, as many as it has pairs in a bucket of 130.
+CROWDED = 2 * BITS
 _CHUNK = 1 << 16
 
 
