@@ -15,12 +15,12 @@ a third of all documents share does not meet in one task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.llm.tables import stored, table
@@ -30,7 +30,13 @@ WINDOW = 35
 #: Every number below the period is a difference of two of these, modulo the period.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 _BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-_PLACES = "first long, second int, key long, at int, settled boolean"
+#: So many words of the corpus for each group of hashes that one task compares.
+GROUP_WORDS = 2_000_000
+
+# A row holds many hashes of one group, column by column, which shuffles less than half of
+# what single rows would: both parts of the hashes, the keys of the documents in a row, how
+# many hashes each has, and their places. Settled places have no hashes.
+_BLOCK = "group int, first binary, second binary, keys binary, counts binary, places binary"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -57,63 +63,97 @@ def window_hashes(words: np.ndarray, size: int, which: int = 0) -> np.ndarray:
         power, base, span = power[:-span] * base + power[span:], base * base, 2 * span
 
 
-def _places(found: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    """Rows as in ``_PLACES`` for (key, positions, two hashes) of some documents.
+def _block(group: int, first: np.ndarray, second: np.ndarray, key: np.ndarray, at: np.ndarray) -> tuple:
+    runs = np.flatnonzero(np.append(True, np.diff(key) != 0)[: len(key)])
+    counts = np.diff(np.append(runs, len(key)))
+    return group, *(x.tobytes() for x in (first, second, key[runs], counts.astype(np.int32), at.astype(np.int32)))
+
 
-    What occurs twice here is settled. It goes on under hashes of its own, which spread it
-    over all tasks, along with one row without a key that tells other batches of it."""
+def _blocks(found: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]], groups: int) -> pd.DataFrame:
+    """Rows as in ``_BLOCK`` for (key, places, two parts of a hash) of some documents.
+
+    What occurs twice here is settled, and only one hash of it, without a place, goes on to
+    its group, to tell other batches."""
     key = np.repeat(np.array([k for k, *_ in found], np.int64), [len(at) for _, at, *_ in found])
-    at, first, second = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.uint64)]) for i in (1, 2, 3))
+    at, first, second = (np.concatenate([f[i] for f in found]) for i in (1, 2, 3))
+    again, start = _again(first, second)
+    told = start & again
+    group = (first % np.uint64(groups)).astype(np.int64)
+    rows, none = [], first[:0]
+    for chosen, places in ((~again, True), (told, False)):
+        order = np.flatnonzero(chosen)
+        order = order[np.argsort(group[order], kind="stable")]
+        for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            if len(part):
+                owner = part if places else part[:0]
+                rows.append(_block(int(group[part[0]]), first[part], second[part], key[owner], at[owner]))
+    if again.any():
+        rows.append(_block(int(group[np.argmax(again)]), none, second[:0], key[again], at[again]))
+    return pd.DataFrame(rows, columns=["group", "first", "second", "keys", "counts", "places"])
+
+
+def _again(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes occur twice or more, and which entry is the first of its kind."""
     order = np.lexsort((second, first))
-    same = (np.diff(first[order]) == 0) & (np.diff(second[order].astype(np.int64)) == 0)
-    settled = np.zeros(len(at), bool)
-    settled[order[1:][same]] = True
-    settled[order[:-1][same]] = True
-    start = np.append(True, ~same)[: len(at)]
-    told = order[start & settled[order]]
-    spread = _mixed(key.view(np.uint64) + at.astype(np.uint64))
-    rows = pd.DataFrame({
-        "first": np.append(np.where(settled, spread, first), first[told]).view(np.int64),
-        "second": np.append(np.where(settled, 0, second), second[told]).astype(np.uint32).view(np.int32),
-        "key": pd.array(np.append(key, np.zeros(len(told), np.int64)), "Int64"),
-        "at": np.append(at, np.zeros(len(told), np.int64)).astype(np.int32),
-        "settled": np.append(settled, np.zeros(len(told), bool)),
-    })
-    rows.loc[len(at) :, "key"] = pd.NA
-    return rows
-
-
-def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        found = []
-        for key, text in zip(rows["key"], rows["text"]):
-            hashes = window_hashes(_hashed((text or b"").split()), WINDOW - PERIOD + 1)
-            at = np.flatnonzero(np.isin(np.arange(len(hashes)) % PERIOD, COVER))
-            found.append((key, at, hashes[at], np.zeros(len(at), np.uint32)))
-        yield _places(found)
+    same = (first[order][1:] == first[order][:-1]) & (second[order][1:] == second[order][:-1])
+    again, start = np.zeros(len(first), bool), np.zeros(len(first), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    start[order[np.append(True, ~same)[: len(order)]]] = True
+    return again, start
+
+
+def _compared(rows: pd.DataFrame) -> pd.DataFrame:
+    """(key, places) of what occurs twice or more in the blocks of one group."""
+    column = lambda name, kind: [np.frombuffer(x, kind) for x in rows[name]]
+    first, second = column("first", np.uint64), column("second", np.uint32)
+    again, _ = _again(np.concatenate(first), np.concatenate(second))
+    keys, places, at = [], [], 0
+    for own, key, count, place in zip(first, column("keys", np.int64), column("counts", np.int32), column("places", np.int32)):
+        twice = again[at : at + len(own)] if len(own) else np.ones(len(place), bool)
+        at += len(own)
+        if len(place):
+            ends = np.cumsum(count)
+            left = np.add.reduceat(twice, ends - count, dtype=np.int64)
+            data, stops = place[twice].tobytes(), 4 * np.cumsum(left)
+            some = np.flatnonzero(left)
+            keys.append(key[some])
+            places += [data[a:b] for a, b in zip(stops[some] - 4 * left[some], stops[some])]
+    return pd.DataFrame({"key": np.concatenate([np.zeros(0, np.int64), *keys]), "places": places})
+
+
+def _joined(places: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(places), np.int32)
+
+
+def _anchors(key: int, text: bytes | None) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    hashes = window_hashes(_hashed((text or b"").split()), WINDOW - PERIOD + 1)
+    at = np.flatnonzero(np.isin(np.arange(len(hashes)) % PERIOD, COVER))
+    return key, at, hashes[at], np.zeros(len(at), np.uint32)
+
+
+def _windows(key: int, text: bytes, places: list[bytes]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The whole windows around repeated anchors."""
+    words, anchors = _hashed(text.split()), _joined(places)
+    first = window_hashes(words, WINDOW)
+    edge = np.zeros(len(words) + 1, np.int64)
+    np.add.at(edge, np.maximum(anchors - PERIOD + 1, 0), 1)
+    np.add.at(edge, anchors + 1, -1)
+    at = np.flatnonzero(np.cumsum(edge)[: len(first)])
+    second = window_hashes(_mixed(words), WINDOW, 1)[at] >> np.uint64(32)
+    return key, at, first[at], second.astype(np.uint32)
 
 
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The whole windows around repeated anchors."""
-    for rows in batches:
-        found = []
-        for key, text, anchors in zip(rows["key"], rows["text"], rows["places"]):
-            words = _hashed((text or b"").split())
-            first = window_hashes(words, WINDOW)
-            edge = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edge, np.maximum(np.asarray(anchors) - PERIOD + 1, 0), 1)
-            np.add.at(edge, np.asarray(anchors) + 1, -1)
-            at = np.flatnonzero(np.cumsum(edge)[: len(first)])
-            second = window_hashes(_mixed(words), WINDOW, 1)[at] >> np.uint64(32)
-            found.append((key, at, first[at], second.astype(np.uint32)))
-        yield _places(found)
+def _repeated(docs: DataFrame, hashes: Callable[..., tuple], groups: int) -> DataFrame:
+    """(key, places) of the hashes of ``docs`` that occur twice or more."""
 
+    def block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield _blocks([hashes(*row) for row in rows.itertuples(index=False)], groups)
 
-def _repeated(places: DataFrame) -> DataFrame:
-    """(key, places) of everything that occurs twice or more."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("first", "second"))
-    twice = places.withColumn("n", n).filter(F.col("key").isNotNull() & (F.col("settled") | (F.col("n") > 1)))
-    return twice.groupBy("key").agg(F.collect_list("at").alias("places"))
+    compared = docs.mapInPandas(block, _BLOCK).groupBy("group").applyInPandas(_compared, "key long, places binary")
+    return compared.groupBy("key").agg(F.collect_list("places").alias("places"))
 
 
 def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,8 +162,8 @@ def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, text, places in zip(rows["key"], rows["text"], rows["places"]):
             words = text.split()
             edge = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edge, np.asarray(places), 1)
-            np.add.at(edge, np.asarray(places) + WINDOW, -1)
+            np.add.at(edge, _joined(places), 1)
+            np.add.at(edge, _joined(places) + WINDOW, -1)
             left = [w for w, hit in zip(words, np.cumsum(edge)) if not hit]
             out.append((key, len(words) - len(left), b" ".join(left)))
         yield pd.DataFrame(out, columns=["key", "n_removed", "kept"])
@@ -159,9 +199,10 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     whole = whole.join(copies, "sha", "left").withColumn("copied", F.col("keeper").isNotNull()).checkpoint()
     others = whole.filter("copied and key != keeper").select("key").distinct()
 
-    anchors = _repeated(rows.select("key", "text").mapInPandas(_anchors, _PLACES)).join(others, "key", "left_anti")
+    groups = (whole.agg(F.sum("n_words")).first()[0] or 0) // GROUP_WORDS + 1
+    anchors = _repeated(rows.select("key", "text"), _anchors, groups).join(others, "key", "left_anti")
     near = stored(rows.select("key", "text").join(anchors, "key"), "near-passages")
-    windows = _repeated(near.mapInPandas(_windows, _PLACES))
+    windows = _repeated(near, _windows, groups)
     settled = whole.filter("copied").select("key").distinct()
     partly = near.select("key", "text").join(windows.join(settled, "key", "left_anti"), "key")
     return whole.drop("keeper"), partly.mapInPandas(_kept, "key long, n_removed long, kept binary")

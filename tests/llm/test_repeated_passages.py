@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
+
 from prospecta.llm import repeated_passages as rp
 
 
@@ -27,7 +29,9 @@ def _rows(spark, folder, rows):
     return rp.document_remainders(spark, folder).collect()
 
 
-def test_same_as_plain_search(spark, scratch_dir):
+@pytest.mark.parametrize("group_words", [rp.GROUP_WORDS, 300])
+def test_same_as_plain_search(spark, scratch_dir, monkeypatch, group_words):
+    monkeypatch.setattr(rp, "GROUP_WORDS", group_words)
     rng = random.Random(3)
     word = lambda: rng.choice(["a", "b,", "É", "long-word", "Über"]) + str(rng.randrange(400))
     text = lambda n: [word() for _ in range(n)]
