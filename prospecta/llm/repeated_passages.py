@@ -103,8 +103,9 @@ def _again(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return again, start
 
 
-def _compared(rows: pd.DataFrame) -> pd.DataFrame:
-    """(key, places) of what occurs twice or more in the blocks of one group."""
+def _compared(rows: pd.DataFrame, groups: int) -> pd.DataFrame:
+    """The places of what occurs twice or more in the blocks of one group, as blocks of
+    documents that will meet in one task again."""
     column = lambda name, kind: [np.frombuffer(x, kind) for x in rows[name]]
     first, second = column("first", np.uint64), column("second", np.uint32)
     again, _ = _again(np.concatenate(first), np.concatenate(second))
@@ -113,17 +114,25 @@ def _compared(rows: pd.DataFrame) -> pd.DataFrame:
         twice = again[at : at + len(own)] if len(own) else np.ones(len(place), bool)
         at += len(own)
         if len(place):
-            ends = np.cumsum(count)
-            left = np.add.reduceat(twice, ends - count, dtype=np.int64)
-            data, stops = place[twice].tobytes(), 4 * np.cumsum(left)
-            some = np.flatnonzero(left)
-            keys.append(key[some])
-            places += [data[a:b] for a, b in zip(stops[some] - 4 * left[some], stops[some])]
-    return pd.DataFrame({"key": np.concatenate([np.zeros(0, np.int64), *keys]), "places": places})
-
-
-def _joined(places: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(places), np.int32)
+            keys.append(np.repeat(key, count)[twice])
+            places.append(place[twice])
+    key, place = np.concatenate([*keys, np.zeros(0, np.int64)]), np.concatenate([*places, np.zeros(0, np.int32)])
+    order = np.lexsort((key, key % groups))
+    cuts = np.flatnonzero(np.diff(key[order] % groups)) + 1
+    none = np.zeros(0, np.uint8)
+    out = [_block(int(key[part[0]] % groups), none, none, key[part], place[part]) for part in np.split(order, cuts) if len(part)]
+    return pd.DataFrame(out, columns=["group", "first", "second", "keys", "counts", "places"])
+
+
+def _gathered(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of the blocks, with all its places."""
+    joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
+    key, place = np.repeat(joined("keys", np.int64), joined("counts", np.int32)), joined("places", np.int32)
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)[: len(order)])
+    data = place[order].tobytes()
+    places = [data[4 * a : 4 * b] for a, b in zip(starts, np.append(starts[1:], len(order)))]
+    return pd.DataFrame({"key": key[order][starts], "places": places})
 
 
 def _anchors(key: int, text: bytes | None) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -132,9 +141,9 @@ def _anchors(key: int, text: bytes | None) -> tuple[int, np.ndarray, np.ndarray,
     return key, at, hashes[at], np.zeros(len(at), np.uint32)
 
 
-def _windows(key: int, text: bytes, places: list[bytes]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+def _windows(key: int, text: bytes, places: bytes) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """The whole windows around repeated anchors."""
-    words, anchors = _hashed(text.split()), _joined(places)
+    words, anchors = _hashed(text.split()), np.frombuffer(places, np.int32)
     first = window_hashes(words, WINDOW)
     edge = np.zeros(len(words) + 1, np.int64)
     np.add.at(edge, np.maximum(anchors - PERIOD + 1, 0), 1)
@@ -152,8 +161,9 @@ def _repeated(docs: DataFrame, hashes: Callable[..., tuple], groups: int) -> Dat
             if len(rows):
                 yield _blocks([hashes(*row) for row in rows.itertuples(index=False)], groups)
 
-    compared = docs.mapInPandas(block, _BLOCK).groupBy("group").applyInPandas(_compared, "key long, places binary")
-    return compared.groupBy("key").agg(F.collect_list("places").alias("places"))
+    compare = lambda rows: _compared(rows, groups)
+    compared = docs.mapInPandas(block, _BLOCK).groupBy("group").applyInPandas(compare, _BLOCK)
+    return compared.groupBy("group").applyInPandas(_gathered, "key long, places binary")
 
 
 def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,8 +172,8 @@ def _kept(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, text, places in zip(rows["key"], rows["text"], rows["places"]):
             words = text.split()
             edge = np.zeros(len(words) + 1, np.int64)
-            np.add.at(edge, _joined(places), 1)
-            np.add.at(edge, _joined(places) + WINDOW, -1)
+            np.add.at(edge, np.frombuffer(places, np.int32), 1)
+            np.add.at(edge, np.frombuffer(places, np.int32) + WINDOW, -1)
             left = [w for w, hit in zip(words, np.cumsum(edge)) if not hit]
             out.append((key, len(words) - len(left), b" ".join(left)))
         yield pd.DataFrame(out, columns=["key", "n_removed", "kept"])
