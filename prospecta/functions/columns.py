@@ -54,7 +54,7 @@ def cnpj_number(basico: Column, ordem: Column, dv: Column) -> Column:
 def parse_capital(text: Column) -> Column:
     """Decimal-comma capital text to double; null when not a plain decimal number."""
     dotted = F.regexp_replace(text, ",", ".")
-    return F.when(dotted.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$"), dotted.try_cast("double"))
+    return F.when(dotted.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?\z"), dotted.try_cast("double"))
 
 
 def site_kind(code: Column) -> Column:
@@ -64,7 +64,7 @@ def site_kind(code: Column) -> Column:
 
 def parse_start_date(text: Column) -> Column:
     """``yyyyMMdd`` text to a date; anything but 8 digits forming a real date is null."""
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"^[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def age_years(start: Column, as_of: _dt.date) -> Column:

@@ -53,9 +53,9 @@ def partner_incidence(
 
 def star_edges(incidence: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataFrame:
     """Edges (hi, lo) linking every company of a key to the key's smallest company."""
-    hubs = incidence.groupBy(*key).agg(F.min("cnpj_basico").alias("lo"))
+    hubs = incidence.groupBy(*(F.col(k).alias(f"hub_{k}") for k in key)).agg(F.min("cnpj_basico").alias("lo"))
     return (
-        incidence.join(hubs, _same(*((incidence[k], hubs[k]) for k in key)), "inner")
+        incidence.join(hubs, _same(*((F.col(k), F.col(f"hub_{k}")) for k in key)), "inner")
         .filter(F.col("cnpj_basico") != F.col("lo"))
         .select(F.col("cnpj_basico").alias("hi"), "lo")
         .distinct()
@@ -83,7 +83,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node to the smallest node around its smaller neighbour."""
     m = _smallest_lower(edges)
     return (
-        edges.join(m, _same((edges["lo"], m["node"])), "left")
+        edges.join(m, _same((F.col("lo"), F.col("node"))), "left")
         .select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo"))
         .distinct()
     )
@@ -92,7 +92,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Re-attach each node's smaller neighbours (and itself) to the smallest of them."""
     m = _smallest_lower(edges)
-    joined = edges.join(m, _same((edges["hi"], m["node"])), "inner")
+    joined = edges.join(m, _same((F.col("hi"), F.col("node"))), "inner")
     spokes = joined.filter(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo")
     )
