@@ -14,7 +14,7 @@ from itertools import batched, chain
 
 import numpy as np
 
-MOST_WORDS = 300_000
+MOST_WORDS = 800_000
 _TEXTS = 256
 _WORDS = 20_000
 _PLAIN = re.compile(rb"([A-Za-z]+)([.,]*)")
