@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
@@ -123,13 +123,15 @@ def packed(docs: DataFrame, size: str, lengths: Sequence[int] = LENGTHS, group_r
     groups = pieces.count() // group_rows + 1
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int")).drop("row")
 
-    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
+    def pack_group(rows: pa.Table) -> pa.Table:
         sequence, offset, length = pack(rows["piece_size"].to_numpy(), lengths)
-        ids = rows["pack_group"].to_numpy(np.int64) << 32 | sequence
-        return rows.drop(columns="pack_group").assign(sequence_id=ids, sequence_length=length, offset=offset)
+        ids = rows["pack_group"].to_numpy().astype(np.int64) << 32 | sequence
+        out = rows.drop_columns(["pack_group"]).append_column("sequence_id", pa.array(ids))
+        out = out.append_column("sequence_length", pa.array(length.astype(np.int32)))
+        return out.append_column("offset", pa.array(offset.astype(np.int32)))
 
     schema = dealt.drop("pack_group").schema.add("sequence_id", LongType()).add("sequence_length", IntegerType()).add("offset", IntegerType())
-    return dealt.groupBy("pack_group").applyInPandas(pack_group, schema)
+    return dealt.groupBy("pack_group").applyInArrow(pack_group, schema)
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,20 +33,21 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
     A task that runs again writes new files; those of the attempt that counted are returned.
     """
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, number = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
         keys, ids, size = [], [], 0
 
-        def file() -> pd.DataFrame:
+        def file() -> pa.RecordBatch:
             path = f"{folder}/{part:06d}-{number:04d}-{uuid.uuid4().hex}.wavm"
             matrix = WaveletMatrix.of(np.concatenate(ids), np.array([len(i) for i in ids]))
             with task_files.create(path) as out:
                 out.write(matrix.to_bytes())
-            return pd.DataFrame({"path": [path], "part": [part], "number": [number], "n_ids": [size], "keys": [keys]})
+            row = [path], pa.array([part], pa.int32()), pa.array([number], pa.int32()), [size], pa.array([keys], pa.list_(pa.int64()))
+            return pa.RecordBatch.from_pydict(dict(zip(("path", "part", "number", "n_ids", "keys"), row)))
 
         for rows in batches:
-            for name, own in zip(rows["key"], encode(rows["text"])):
-                keys.append(None if pd.isna(name) else int(name))
+            for name, own in zip(rows["key"].to_pylist(), encode(rows["text"].to_pylist())):
+                keys.append(name)
                 ids.append(np.append(own, np.uint32(end)))
                 size += len(ids[-1])
                 if size >= FILE_TOKENS:
@@ -57,7 +58,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
 
     ordered = docs.select(F.col(key).alias("key"), F.col("text").cast("binary").alias("text")).withColumn("sum", F.xxhash64("text"))
     ordered = ordered.repartitionByRange("key", "sum").sortWithinPartitions("key", "sum").select("key", "text")
-    files = stored(ordered.mapInPandas(write, "path string, part int, number int, n_ids long, keys array<bigint>"), "token-files")
+    files = stored(ordered.mapInArrow(write, "path string, part int, number int, n_ids long, keys array<bigint>"), "token-files")
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
     return files.select("path", "keys").join(starts, "path")
@@ -67,15 +68,16 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """From each file, its documents: ``key``, ``start`` among the ids of the whole corpus,
     ``n_tokens``, and the CRC-32 of the ids as little-endian 32-bit numbers."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for path, keys, start in (r for b in batches for r in b[["path", "keys", "start"]].itertuples(index=False)):
-            matrix = WaveletMatrix.from_bytes(task_files.read(path))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (r for b in batches for r in b.to_pylist()):
+            matrix = WaveletMatrix.from_bytes(task_files.read(file["path"]))
             ids, ends = matrix.ids().astype("<u4"), np.cumsum(matrix.lengths, dtype=np.int64)
             starts = ends - matrix.lengths
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)]
-            yield pd.DataFrame({"key": pd.array(keys, "Int64"), "start": start + starts, "n_tokens": matrix.lengths.astype(np.int64), "ids_crc32": sums})
+            columns = pa.array(file["keys"], pa.int64()), file["start"] + starts, matrix.lengths.astype(np.int64), sums
+            yield pa.RecordBatch.from_pydict(dict(zip(("key", "start", "n_tokens", "ids_crc32"), map(pa.array, columns))))
 
-    return files.repartition(files.count() or 1).mapInPandas(read, "key long, start long, n_tokens long, ids_crc32 long")
+    return files.repartition(files.count() or 1).mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

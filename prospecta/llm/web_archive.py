@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,8 +119,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     of the attempt that counted are returned."""
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (record(*r, date) for b in batches for r in b.astype(object).where(b.notna(), None).itertuples(index=False))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (record(*r.values(), date) for b in batches for r in b.to_pylist())
         waiting = next(rows, None)
         while waiting is not None:
             samples, size = [], 0
@@ -138,32 +138,32 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 while waiting is not None and written < ARCHIVE_BYTES:
                     written += file.write(encoder.compress(waiting))
                     waiting = next(rows, None)
-            yield pd.DataFrame({"path": [path]})
+            yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    return stored(pages.select("page_id", "url", "payload", "digest", "size", "refers_to").mapInPandas(write, "path string"), "archives")
+    return stored(pages.select("page_id", "url", "payload", "digest", "size", "refers_to").mapInArrow(write, "path string"), "archives")
 
 
 def read_archives(paths: DataFrame) -> DataFrame:
     """All records of the archives, as in ``RECORD``."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for path in (p for b in batches for p in b["path"]):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (p.as_py() for b in batches for p in b["path"]):
             rows, size = [], 0
             for data in records(task_files.read(path)):
                 rows.append(parse(data))
                 size += len(data)
                 if size > SAMPLE_BYTES:
-                    yield _frame(rows)
+                    yield _batch(rows)
                     rows, size = [], 0
-            yield _frame(rows)
+            yield _batch(rows)
 
-    return paths.repartition(paths.count() or 1).mapInPandas(read, RECORD)
+    return paths.repartition(paths.count() or 1).mapInArrow(read, RECORD)
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    names = [field.split()[0] for field in RECORD.split(", ")]
-    out = pd.DataFrame(rows, columns=names, dtype=object)
-    return out.astype({"page_id": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"})
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, RECORD.split(", "))])
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema=schema)
 
 
 def with_revisits(pages: DataFrame, text: str = "html") -> DataFrame:

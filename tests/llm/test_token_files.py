@@ -41,10 +41,10 @@ def test_documents_come_back_in_order(spark, scratch_dir, monkeypatch, most):
 
     monkeypatch.setattr(token_files, "FILE_TOKENS", most)
     whole = Tokenizer.from_file(TOKENIZER)
-    rows = [(5, "five five"), (None, "nothing"), (1, None), (3, ""), (3, "three three three"), (5, "five five"), (2, "zwei " * 3000)]
+    rows = [(5, "five five"), (None, "nothing"), (1, None), (3, ""), (3, "three three three"), (5, "five five"), (2, "zwei " * 3000), ((1 << 60) + 1, "")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     out = sorted(token_files.document_token_files(spark, scratch_dir, TOKENIZER).collect(), key=lambda r: r.start)
-    assert [r.doc_id for r in out] == [None, 1, 2, 3, 3, 5, 5]
+    assert [r.doc_id for r in out] == [None, 1, 2, 3, 3, 5, 5, (1 << 60) + 1]
     assert [r.start for r in out] == np.cumsum([0, *(r.n_tokens for r in out)]).tolist()[:-1]
     ids = lambda text: np.array([*whole.encode(text or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
     assert sorted((r.n_tokens, r.ids_crc32) for r in out) == sorted((len(ids(t)) // 4, zlib.crc32(ids(t))) for _, t in rows)
