@@ -46,11 +46,11 @@ def _features(sentence: bytes) -> set[bytes]:
 
 def fit(texts: Iterable[bytes], labels: Iterable[int]) -> dict[bytes, float]:
     """Weights of words, from documents labelled 1 (toxic) or 0."""
-    docs = [[_features(s) for s in (t or b"").translate(_FOLD).split(b"\n")] for t in texts]
-    y = np.array(list(labels), float)
+    sentences = lambda text: (text or b"").translate(_FOLD).split(b"\n")
+    texts, y = list(texts), np.array(list(labels), float)
     seen = [Counter(), Counter()]
-    for doc, label in zip(docs, y):
-        seen[int(label)].update({w for s in doc for w in s})
+    for text, label in zip(texts, y):
+        seen[int(label)].update(set().union(*map(_features, sentences(text))))
     of = [max(int((y == k).sum()), 1) for k in (0, 1)]
     telling: dict[bytes, float] = {}
     for w in seen[0].keys() | seen[1].keys():
@@ -60,22 +60,27 @@ def fit(texts: Iterable[bytes], labels: Iterable[int]) -> dict[bytes, float]:
             telling[w] = abs(a / of[1] - b / of[0]) / math.sqrt(share * (1 - share) * (1 / of[0] + 1 / of[1]) + 1e-12)
     telling = {w: z for w, z in telling.items() if z >= LEAST_SURPRISE}
     number = {w: k for k, w in enumerate(sorted(telling, key=lambda w: (-telling[w], w))[:VOCABULARY])}
-    rows = [(d, s) for d, doc in enumerate(docs) for s in doc if any(w in number for w in s)]
-    words = [sorted(number[w] for w in s if w in number) for _, s in rows]
-    owner = np.array([d for d, _ in rows], np.int64)
-    sentence = np.repeat(np.arange(len(rows)), [len(w) for w in words])
+    owners, words, silent = [], [], np.zeros(len(texts))
+    for d, text in enumerate(texts):
+        for part in sentences(text):
+            telling = number.keys() & _features(part)
+            silent[d] += not telling
+            if telling:
+                owners.append(d)
+                words.append(sorted(number[w] for w in telling))
+    owner = np.array(owners, np.int64)
+    sentence = np.repeat(np.arange(len(words)), [len(w) for w in words])
     word = np.array([k for w in words for k in w], np.int64)
-    silent = np.array([len(doc) for doc in docs], float) - np.bincount(owner, minlength=len(docs))
     base = silent * math.log1p(math.exp(NOTHING_SAID))
 
     weights, mean, square = (np.zeros(len(number)) for _ in range(3))
     balance = np.where(y == 1, 0.5 / of[1], 0.5 / of[0])
     for step in range(1, STEPS + 1 if len(word) else 1):
-        odds = NOTHING_SAID + np.bincount(sentence, weights[word], len(rows))
-        evidence = base + np.bincount(owner, np.logaddexp(0, odds), len(docs)) + 1e-12
+        odds = NOTHING_SAID + np.bincount(sentence, weights[word], len(words))
+        evidence = base + np.bincount(owner, np.logaddexp(0, odds), len(texts)) + 1e-12
         pull = balance * np.where(y == 1, -1 / np.expm1(np.minimum(evidence, 50)), 1.0)
         slope = pull[owner] / (1 + np.exp(-odds))
-        gradient = np.bincount(word, slope[sentence], len(number)) + PENALTY * weights / len(docs)
+        gradient = np.bincount(word, slope[sentence], len(number)) + PENALTY * weights / len(texts)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return {w: float(weights[k]) for w, k in number.items() if abs(weights[k]) > 1e-3}
