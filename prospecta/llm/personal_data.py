@@ -72,7 +72,7 @@ def find_plain(text: str) -> list[Span]:
     """(start, end, kind) of undisguised personal data, leftmost first for each kind."""
     found = list(_emails(text)) if "@" in text else []
     if _DIGIT.search(text):
-        found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and _luhn(digits):

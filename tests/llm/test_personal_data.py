@@ -39,6 +39,11 @@ def test_plain_finds_equal_the_patterns(text):
     assert sorted(pii.find_plain(text)) == sorted(_plain(text))
 
 
+def test_address_part_with_thousands_of_zeros():
+    zeros = "0" * 5000
+    assert pii.find_plain(f"{zeros}.0.0.1") == [(0, 5006, "ip")]
+
+
 @pytest.mark.parametrize("kind, hidden", [
     ("email", "jane.doe [at] example [dot] com"),
     ("email", "jane(at)example.com"),
