@@ -169,9 +169,9 @@ def search_by_partner_name(
     return top_k(pairs.drop("cnpj_basico"), order, limit)
 
 
-def lead_search(leads: DataFrame, name: str = "", cnpj: str = "") -> DataFrame:
-    """Leads whose upper-cased legal or trade name contains ``name`` and whose number
-    contains ``cnpj``; blank terms match everything."""
+def matches_search(name: str = "", cnpj: str = "") -> Column:
+    """Whether the upper-cased legal or trade name contains ``name`` and the number contains
+    ``cnpj``; blank terms match everything."""
     name_term, cnpj_term = name.strip().upper(), cnpj.strip()
     cond = F.lit(True)
     if name_term:
@@ -181,7 +181,12 @@ def lead_search(leads: DataFrame, name: str = "", cnpj: str = "") -> DataFrame:
         )
     if cnpj_term:
         cond = cond & F.col("cnpj").contains(cnpj_term)
-    return leads.filter(cond).select("cnpj", "razao_social", "nome_fantasia", "lead_score")
+    return cond
+
+
+def lead_search(leads: DataFrame, name: str = "", cnpj: str = "") -> DataFrame:
+    """Names and scores of the leads that match both terms."""
+    return leads.filter(matches_search(name, cnpj)).select("cnpj", "razao_social", "nome_fantasia", "lead_score")
 
 
 def filter_leads(

@@ -37,9 +37,9 @@ def is_blacklisted(rules: config.BlacklistRules = config.BlacklistRules()) -> Co
     return r1 | r2 | r3
 
 
-def exclusion_reason(profile: str = "report", rules=config.BlacklistRules()) -> Column:
+def exclusion_reason(profile: str = "report", rules: config.BlacklistRules = config.BlacklistRules()) -> Column:
     """Text naming every rule that holds: 'report' concatenates tagged reasons, 'explore'
-    joins short reasons with ' | '."""
+    joins short reasons with ' | '. The texts name the default thresholds."""
     conds = blacklist_rules(rules)
     if profile == "report":
         return F.concat(*[F.when(c, F.lit(t)).otherwise(F.lit("")) for c, t in zip(conds, REPORT_REASONS)])
@@ -48,22 +48,24 @@ def exclusion_reason(profile: str = "report", rules=config.BlacklistRules()) ->
     raise ValueError(f"unknown profile {profile!r}: use 'report' or 'explore'")
 
 
-def blacklist(leads: DataFrame, profile: str = "report") -> DataFrame:
+def blacklist(
+    leads: DataFrame, profile: str = "report", rules: config.BlacklistRules = config.BlacklistRules()
+) -> DataFrame:
     """Excluded leads with every rule that excluded them, best score first."""
-    out = leads.filter(is_blacklisted()).select(
+    out = leads.filter(is_blacklisted(rules)).select(
         "cnpj", "lead_score", "capital_social", "idade_anos",
-        exclusion_reason(profile).alias("motivo_exclusao"),
+        exclusion_reason(profile, rules).alias("motivo_exclusao"),
     )
     return with_position(out, by_score())
 
 
-def qualified_rows(leads: DataFrame) -> DataFrame:
+def qualified_rows(leads: DataFrame, rules: config.BlacklistRules = config.BlacklistRules()) -> DataFrame:
     """Leads fit for selling: the complement of the blacklist."""
-    return leads.filter(~is_blacklisted())
+    return leads.filter(~is_blacklisted(rules))
 
 
-def qualified(leads: DataFrame) -> DataFrame:
-    out = qualified_rows(leads).select("cnpj", "lead_score", "capital_social", "uf")
+def qualified(leads: DataFrame, rules: config.BlacklistRules = config.BlacklistRules()) -> DataFrame:
+    out = qualified_rows(leads, rules).select("cnpj", "lead_score", "capital_social", "uf")
     return with_position(out, by_score())
 
 
@@ -151,14 +153,14 @@ def state_leads(leads: DataFrame, uf: str = "SP") -> DataFrame:
     return with_position(rows.select("cnpj", "uf", "lead_score"), by_score())
 
 
-def segment_rows(leads: DataFrame) -> DataFrame:
+def segment_rows(leads: DataFrame, rules: config.BlacklistRules = config.BlacklistRules()) -> DataFrame:
     """(segment, lead columns..., motivo_exclusao, sort keys) for the twelve segments.
 
     One pass over the leads: each lead gets the array of segments it belongs to and is
     exploded into one row per segment. Membership of the top 100 comes from a broadcast
     of those 100 keys (a size fixed by the segment's definition).
     """
-    blacklisted = is_blacklisted()
+    blacklisted = is_blacklisted(rules)
     good = ~blacklisted
     top = top_k(leads.filter(good).select("cnpj", "lead_score"), by_score(), 100).select(
         "cnpj", F.lit(True).alias("_top")
@@ -193,7 +195,7 @@ def segment_rows(leads: DataFrame) -> DataFrame:
     memberships = F.filter(F.array(*tags), lambda t: t.isNotNull())
     exploded = rows.withColumn(
         "motivo_exclusao",
-        F.when(blacklisted, exclusion_reason("report")).otherwise(F.lit(None).cast("string")),
+        F.when(blacklisted, exclusion_reason("report", rules)).otherwise(F.lit(None).cast("string")),
     ).select("*", F.explode(memberships).alias("_t"))
     return exploded.select(
         F.col("_t.segment").alias("segment"), *leads.columns, "motivo_exclusao",
@@ -201,8 +203,8 @@ def segment_rows(leads: DataFrame) -> DataFrame:
     )
 
 
-def segment_membership(leads: DataFrame) -> DataFrame:
+def segment_membership(leads: DataFrame, rules: config.BlacklistRules = config.BlacklistRules()) -> DataFrame:
     """Every (segment, lead) pair with the lead's place in the segment's order."""
-    rows = segment_rows(leads)
+    rows = segment_rows(leads, rules)
     keys = [F.col(k).asc_nulls_last() for k in ("_k1", "_k2", "_k3", "_k4")]
     return with_position(rows, keys, partition_by=["segment"]).drop("_k1", "_k2", "_k3", "_k4")

@@ -28,6 +28,17 @@ def write_contact_list(spark: SparkSession, root: str, path: str) -> None:
     sinks.write_csv(rows.orderBy("position").drop("position"), path)
 
 
+def write_view(view: DataFrame, folder: str, n: int | None = 100, dedup: bool = True) -> None:
+    """All four exports of a view of stored leads, each in its own folder under ``folder``:
+    ``slice``, ``contacts``, ``phones`` and ``emails``."""
+    chosen = contacts.export_slice(view, n, dedup).select("cnpj", "position")
+    rows = reports.display_columns(view.join(chosen, "cnpj"), "list", ["position"])
+    sinks.write_csv(rows.orderBy("position").drop("position"), f"{folder}/slice")
+    sinks.write_csv(contacts.contact_list(view).orderBy("position").drop("position"), f"{folder}/contacts")
+    sinks.write_lines(contacts.phone_list(view), "telefone", f"{folder}/phones")
+    sinks.write_lines(contacts.email_list(view), "email", f"{folder}/emails")
+
+
 def write_phone_list(spark: SparkSession, root: str, path: str) -> None:
     """Dialer file: one distinct phone per line, in score order."""
     sinks.write_lines(contacts.phone_list(LeadRun(spark, root).scored), "telefone", path)

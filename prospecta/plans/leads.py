@@ -262,14 +262,16 @@ def search_by_partner_name(spark, root, nome: str = "holding") -> DataFrame:
 # -- segments -------------------------------------------------------------------------
 
 
-def blacklist_with_reasons(spark, root, profile: str = "report") -> DataFrame:
+def blacklist_with_reasons(spark, root, profile: str = "report", cfg: config.LeadConfig | None = None) -> DataFrame:
     """Excluded leads with every rule that excluded them."""
-    return segments.blacklist(LeadRun(spark, root).scored, profile)
+    run = LeadRun(spark, root, cfg)
+    return segments.blacklist(run.scored, profile, run.cfg.blacklist)
 
 
-def qualified_leads(spark, root) -> DataFrame:
+def qualified_leads(spark, root, cfg: config.LeadConfig | None = None) -> DataFrame:
     """Leads fit for selling, best score first."""
-    return segments.qualified(LeadRun(spark, root).scored)
+    run = LeadRun(spark, root, cfg)
+    return segments.qualified(run.scored, run.cfg.blacklist)
 
 
 def run_summary(spark, root) -> DataFrame:
@@ -277,7 +279,7 @@ def run_summary(spark, root) -> DataFrame:
     run = LeadRun(spark, root)
     return reports.run_summary(
         run.month, run.extract, run.sector_partners, run.scored, run.group_labels,
-        segments.is_blacklisted(),
+        segments.is_blacklisted(run.cfg.blacklist),
     )
 
 
@@ -316,9 +318,10 @@ def state_leads(spark, root, uf: str = "SP") -> DataFrame:
     return segments.state_leads(LeadRun(spark, root).scored, uf)
 
 
-def segment_membership(spark, root) -> DataFrame:
+def segment_membership(spark, root, cfg: config.LeadConfig | None = None) -> DataFrame:
     """The twelve report segments, one row per (segment, lead)."""
-    rows = segments.segment_membership(LeadRun(spark, root).leads)
+    run = LeadRun(spark, root, cfg)
+    rows = segments.segment_membership(run.leads, run.cfg.blacklist)
     return rows.select("segment", "cnpj", "position", "lead_score", "motivo_exclusao")
 
 
@@ -338,7 +341,7 @@ def dedup_by_phone(spark, root) -> DataFrame:
 def _segment_view(run: LeadRun, segment: str | None) -> DataFrame:
     if segment is None:
         return run.scored
-    members = segments.segment_rows(run.leads).filter(F.col("segment") == F.lit(segment))
+    members = segments.segment_rows(run.leads, run.cfg.blacklist).filter(F.col("segment") == F.lit(segment))
     return run.scored.join(members.select("cnpj"), "cnpj", "left_semi")
 
 
@@ -459,7 +462,7 @@ def sql_views_of_leads(spark, root) -> DataFrame:
 def group_summary(spark, root) -> DataFrame:
     """One row per corporate group: label, sites, states, total capital, best score."""
     run = LeadRun(spark, root)
-    return groups.group_summary(run.groups, run.group_labels, run.scored, ~segments.is_blacklisted())
+    return groups.group_summary(run.groups, run.group_labels, run.scored, ~segments.is_blacklisted(run.cfg.blacklist))
 
 
 def site_changes(spark, root) -> DataFrame:

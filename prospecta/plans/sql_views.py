@@ -2,8 +2,8 @@
 
 ``leads`` is the enriched lead table with the start date as 'yyyy-MM-dd' text, and
 ``partners`` is the sector partner table. Saved queries are Spark SQL; the partner
-search takes a named parameter ``:nome``. Positions come from ``row_number()`` over
-the query's order, which is fine for the short lists these queries return.
+search takes a named parameter ``:nome``. Short lists number their rows in SQL; the
+others may return most leads and are numbered by ``run_saved`` in many tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prospecta.operators.ordering import by_capital, by_score, with_position
+from prospecta.operators.segments import group_order
+
 LEADS_VIEW = "leads"
 PARTNERS_VIEW = "partners"
 
@@ -20,23 +23,19 @@ SAVED_QUERIES = {
                lead_score_motivos, row_number() OVER (ORDER BY lead_score DESC, cnpj) AS position
         FROM leads ORDER BY lead_score DESC, cnpj LIMIT 100""",
     "large_established_leads": """
-        SELECT razao_social, cnpj, capital_social, idade_anos, uf, municipio, telefone1, email,
-               row_number() OVER (ORDER BY capital_social DESC, cnpj) AS position
+        SELECT razao_social, cnpj, capital_social, idade_anos, uf, municipio, telefone1, email
         FROM leads
         WHERE capital_social > 10000000 AND idade_anos > 10 AND matriz_filial = 'MATRIZ'""",
     "newly_founded_leads": """
-        SELECT razao_social, cnpj, capital_social, idade_anos, uf, municipio, telefone1, email,
-               row_number() OVER (ORDER BY capital_social DESC, cnpj) AS position
+        SELECT razao_social, cnpj, capital_social, idade_anos, uf, municipio, telefone1, email
         FROM leads WHERE idade_anos < 1 AND capital_social > 500000""",
     "contactable_leads": """
         SELECT lead_score, razao_social, cnpj, capital_social, uf, municipio, telefone1, email,
-               lead_score_motivos, row_number() OVER (ORDER BY lead_score DESC, cnpj) AS position
+               lead_score_motivos
         FROM leads WHERE lead_score >= 60 AND tem_email_valido AND tem_telefone_valido""",
     "group_member_leads": """
         SELECT nome_grupo_economico, qtd_empresas_grupo, razao_social, cnpj, uf, capital_social,
-               lead_score,
-               row_number() OVER (ORDER BY qtd_empresas_grupo DESC, nome_grupo_economico,
-                                           lead_score DESC, cnpj) AS position
+               lead_score
         FROM leads WHERE qtd_empresas_grupo >= 3""",
     "state_ranking": """
         SELECT uf, qtd_empresas, capital_total_bi, capital_medio_mi, score_medio,
@@ -59,6 +58,15 @@ SAVED_QUERIES = {
 }
 
 
+#: Order of the saved queries that ``run_saved`` numbers.
+NUMBERED = {
+    "large_established_leads": by_capital,
+    "newly_founded_leads": by_capital,
+    "contactable_leads": by_score,
+    "group_member_leads": group_order,
+}
+
+
 def lead_view(leads: DataFrame) -> DataFrame:
     """The lead table with the start date as 'yyyy-MM-dd' text; nulls stay null."""
     return leads.withColumn(
@@ -76,4 +84,5 @@ def register_views(spark: SparkSession, leads: DataFrame, sector_partners: DataF
 
 def run_saved(spark: SparkSession, name: str, **params) -> DataFrame:
     """Run a saved query over the registered views with named parameters."""
-    return spark.sql(SAVED_QUERIES[name], args=params or None)
+    rows = spark.sql(SAVED_QUERIES[name], args=params or None)
+    return with_position(rows, NUMBERED[name]()) if name in NUMBERED else rows

@@ -34,12 +34,15 @@ def write_segments(members: DataFrame, columns, names, path: str) -> None:
     """One Parquet output per segment under ``path/segment=<name>``.
 
     ``members`` holds (segment, position, columns...). Segments without rows still get an
-    output folder holding the schema, so every segment can be read back.
+    output folder holding the schema, so every segment can be read back. Ranges of
+    positions are written by different tasks, so a segment that holds most leads becomes
+    several files, in order.
     """
     spark = members.sparkSession
     keep = ["segment", "position", *columns]
     rows = members.select(*keep)
-    rows.repartition("segment").sortWithinPartitions("segment", "position").write.mode(
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.repartitionByRange(tasks, "segment", "position").sortWithinPartitions("segment", "position").write.mode(
         "overwrite"
     ).partitionBy("segment").parquet(path)
     present = {r["segment"] for r in rows.select("segment").distinct().collect()}
