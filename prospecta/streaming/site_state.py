@@ -2,24 +2,29 @@
 
 Rows arrive in load order, and a row of an older month can arrive after newer ones. Each
 micro-batch is reduced to one row per site key (greatest month, earliest load among
-copies) and upserted into a stored current-state table. Both rules are maximums, so the
-final table does not depend on the order in which rows arrive or on how they are cut
-into batches. The table is partitioned into
-hash buckets of the key, so a batch rewrites only the buckets it touches. The merge
-keeps the greater month, so replaying a batch after a failure changes nothing, and a
-restart from the stream checkpoint gives the same table.
+copies) and added to ``changes`` in a folder of its own. From time to time everything is
+merged into a new table under ``merged``; the state is the newest whole merge and the
+changes since.
+
+Files are only ever added, so a stop at any moment loses nothing, and a small batch costs
+no more than its own rows. Both rules are maximums: the state does not depend on the order
+of rows or on how they are cut into batches, and a batch that is replayed after a failure
+changes nothing. Merges before the newest, and changes that it covers, can be deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.schemas import SITE_KEY
-from prospecta.session import checkpoint_dir, scratch_path
+from prospecta.session import scratch_path
 
 STATE_COLUMNS = ("situacao_cadastral", "email", "cnae_principal", "competencia", "loaded_at")
-BUCKET = "bucket"
+_SCHEMA = ", ".join(f"{c} {'timestamp' if c == 'loaded_at' else 'string'}" for c in (*SITE_KEY, *STATE_COLUMNS))
+MERGE_EVERY = 20
 
 
 def latest_per_site(rows: DataFrame) -> DataFrame:
@@ -31,46 +36,43 @@ def latest_per_site(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in SITE_KEY]), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def upsert(batch: DataFrame, table: str, buckets: int) -> None:
-    """Merge one batch of rows into the current-state table at ``table``."""
-    spark = batch.sparkSession
-    updates = latest_per_site(batch).withColumn(BUCKET, _bucket(buckets))
-    touched = [r[BUCKET] for r in updates.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    merged = updates
-    if _exists(spark, table):
-        current = spark.read.parquet(table).filter(F.col(BUCKET).isin(touched))
-        merged = current.unionByName(updates)
-    merged = latest_per_site(merged).withColumn(BUCKET, _bucket(buckets))
-    # Materialise the merge before its source partitions are replaced.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table)
-    )
+def _newest_merge(spark: SparkSession, out: str) -> tuple[int, str | None]:
+    """The last batch in the newest merge that was written to its end, and its folder."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = new_path(f"{out}/merged")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    for name in sorted(names, reverse=True):
+        if fs.exists(new_path(f"{out}/merged/{name}/_SUCCESS")):
+            return int(name.split("-")[0]), f"{out}/merged/{name}"
+    return -1, None
 
 
-def run_site_state(stream: DataFrame, out: str, buckets: int = 16, trigger_once: bool = True):
-    """Start (and, with ``trigger_once``, finish) the upsert stream into ``out/current``."""
-    checkpoint_dir(stream.sparkSession)
-    table = f"{out}/current"
+def read_state(spark: SparkSession, out: str) -> DataFrame:
+    """The latest record of every site that the stream into ``out`` has seen."""
+    last, merged = _newest_merge(spark, out)
+    changes = spark.read.schema(f"{_SCHEMA}, batch long").parquet(f"{out}/changes")
+    rows = changes.filter(F.col("batch") > last).drop("batch")
+    if merged:
+        rows = rows.unionByName(spark.read.schema(_SCHEMA).parquet(merged))
+    return latest_per_site(rows)
+
+
+def upsert(batch: DataFrame, number: int, out: str, merge_every: int = MERGE_EVERY) -> None:
+    """Add one batch of rows to the state under ``out``."""
+    changes = latest_per_site(batch).withColumn("batch", F.lit(number).cast("long"))
+    changes.write.mode("append").partitionBy("batch").parquet(f"{out}/changes")
+    if (number + 1) % merge_every == 0:
+        read_state(batch.sparkSession, out).write.parquet(f"{out}/merged/{number:012d}-{uuid.uuid4().hex[:8]}")
+
+
+def run_site_state(stream: DataFrame, out: str, merge_every: int = MERGE_EVERY, trigger_once: bool = True):
+    """Start (and, with ``trigger_once``, finish) the stream that keeps the state under
+    ``out``. Its checkpoint numbers the batches, so it belongs to the state: move or delete
+    the folder as a whole."""
     writer = (
         stream.select(*SITE_KEY, *STATE_COLUMNS)
-        .writeStream.foreachBatch(lambda df, _: upsert(df, table, buckets))
+        .writeStream.foreachBatch(lambda df, number: upsert(df, number, out, merge_every))
         .option("checkpointLocation", f"{out}/_checkpoint")
     )
     if trigger_once:
@@ -81,18 +83,13 @@ def run_site_state(stream: DataFrame, out: str, buckets: int = 16, trigger_once:
     return query
 
 
-def read_state(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/current").drop(BUCKET)
-
-
 def latest_site_state_stream(spark: SparkSession, root: str, out: str | None = None,
-                             max_files_per_trigger: int = 1, buckets: int = 16) -> DataFrame:
-    """Stream ``<root>/establishments.parquet`` into a current-state table under ``out``
-    (default: a new folder under the checkpoint folder) and return that table.
+                             max_files_per_trigger: int = 1, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Stream ``<root>/establishments.parquet`` into a current state under ``out`` (default: a
+    new folder under the checkpoint folder) and return that state.
 
-    ``buckets`` sets how finely the state table is split; a batch rewrites only the
-    buckets it touches, so large tables want more buckets (for example one per 1-2
-    million sites)."""
+    ``merge_every`` sets after how many batches the whole state is written anew: fewer make
+    reading cheaper, more make writing cheaper."""
     out = out or scratch_path(spark, "site-state")
     schema = spark.read.parquet(f"{root.rstrip('/')}/establishments.parquet").schema
     stream = (
@@ -101,5 +98,5 @@ def latest_site_state_stream(spark: SparkSession, root: str, out: str | None = N
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(root)
     )
-    run_site_state(stream, out, buckets)
+    run_site_state(stream, out, merge_every)
     return read_state(spark, out)
