@@ -8,16 +8,38 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, chain
 
 import numpy as np
 
-MOST_WORDS = 800_000
-_TEXTS = 256
-_WORDS = 20_000
-_PLAIN = re.compile(rb"([A-Za-z]+)([.,]*)")
+MOST_WORDS = 600_000
+#: Letters from A to ÿ in UTF-8, then marks that the tokenizer keeps together.
+_PLAIN = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!#$%&()*+,./:;=?@^_~-]*)")
+
+
+class _Found(dict):
+    """Values by key, each found by ``find`` when it is first asked for.
+
+    ``limit`` sets keys aside once there are many; those that are asked for again before
+    the next time stay, so frequent ones are found once.
+    """
+
+    def __init__(self, find: Callable[[bytes], bytes]) -> None:
+        self._find, self._aside = find, {}
+
+    def __missing__(self, key: bytes) -> bytes:
+        value = self._aside.get(key)
+        if value is None:
+            value = self._find(key)
+        self[key] = value
+        return value
+
+    def limit(self, most: int) -> None:
+        if len(self) > most:
+            self._aside = dict(self)
+            self.clear()
 
 
 class Encoder:
@@ -28,49 +50,37 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[bytes, bytes] = {}
-        self._parts: dict[bytes, bytes] = {b"": b""}
-        whole = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
-        self._folds = whole("Word.,") == [t.id for p in ("word", ".,") for t in self._tokenizer.model.tokenize(p)]
+        self._words, self._parts = _Found(self._of_word), _Found(self._of_part)
+        split = getattr(self._tokenizer.pre_tokenizer, "pre_tokenize_str", lambda text: [(text, None)])
+        self._as_pieces = {code: "".join(piece for piece, _ in split(chr(code))) for code in range(0xDF, 0x100)}
+        probe = "Größe,$É.".encode()
+        self._has_parts = self._whole(probe) == b"".join(map(self._of_part, ("größe".encode(), b",$", "é".encode(), b".")))
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
         """The ids of UTF-8 texts, without special tokens around them; null has none."""
-        for some in batched(texts, _TEXTS):
-            split = [(data or b"").split() for data in some]
-            if len(self._ids) > MOST_WORDS:
-                self._ids.clear()
-                self._parts = {b"": b""}
-            new = set(chain.from_iterable(split)).difference(self._ids)
-            if self._folds:
-                new = [w for w in new if not self._learn_plain(w)]
-            for part in batched(new, _WORDS):
-                self._learn(part)
-            for words in split:
-                yield np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4")
-
-    def _learn_plain(self, word: bytes) -> bool:
-        """Encode ASCII letters with full stops or commas after them, if ``word`` is that:
-        the tokenizer ignores their case and splits between the two."""
-        plain = _PLAIN.fullmatch(word)
-        if plain:
-            self._ids[word] = self._part(plain[1].lower()) + self._part(plain[2])
-        return bool(plain)
-
-    def _part(self, part: bytes) -> bytes:
-        if part not in self._parts:
-            tokens = self._tokenizer.model.tokenize(part.decode())
-            self._parts[part] = np.array([t.id for t in tokens], "<u4").tobytes()
-        return self._parts[part]
-
-    def _learn(self, new: tuple[bytes, ...]) -> None:
-        """Encode many words in one go and tell their ids apart by where they start."""
-        words = [w.decode() for w in new]
-        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        first = np.cumsum([0, *(len(w) + 1 for w in words)])
-        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-        cuts = 4 * np.searchsorted(starts, first)
-        ids = np.array(found.ids, "<u4").tobytes()
-        self._ids.update((w, ids[a:b]) for w, a, b in zip(new, cuts, cuts[1:]))
+        for text in texts:
+            self._words.limit(MOST_WORDS)
+            self._parts.limit(MOST_WORDS)
+            yield np.frombuffer(b"".join(map(self._words.__getitem__, (text or b"").split())), "<u4")
+
+    def _of_word(self, word: bytes) -> bytes:
+        """A word of letters with marks after them has the ids of both parts, whatever the
+        letters' case, if the tokenizer works that way. Others are encoded as they are."""
+        plain = _PLAIN.fullmatch(word) if self._has_parts else None
+        if not plain:
+            return self._whole(word)
+        letters = self._parts[plain[1].decode().lower().encode()]
+        return letters + self._parts[plain[2]] if plain[2] else letters
+
+    def _whole(self, word: bytes) -> bytes:
+        return _packed(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+
+    def _of_part(self, part: bytes) -> bytes:
+        return _packed([t.id for t in self._tokenizer.model.tokenize(part.decode().translate(self._as_pieces))])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)

@@ -64,9 +64,9 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
         planes = []
         for k in reversed(range(width)):
-            ones = (ids >> k & 1).view(np.uint8 if ids.itemsize == 1 else ids.dtype).astype(bool)
+            ones = (ids >> k & 1).astype(bool)
             planes.append(_Plane(np.packbits(ones), len(ids)))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(planes, lengths)
 
     def to_bytes(self) -> bytes:
@@ -87,8 +87,8 @@ class WaveletMatrix:
         out = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for k, plane in enumerate(reversed(self.planes)):
             ones, above = plane.bits(), np.empty_like(out)
-            above[~ones] = out[: plane.zeros]
-            above[ones] = out[plane.zeros :] | out.dtype.type(1 << k)
+            above[np.flatnonzero(~ones)] = out[: plane.zeros]
+            above[np.flatnonzero(ones)] = out[plane.zeros :] | out.dtype.type(1 << k)
             out = above
         return out
 

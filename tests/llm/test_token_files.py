@@ -30,7 +30,7 @@ def test_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(TOKENIZER)
-    texts = ["It's, well... the Größe of don't!", "<|endoftext|> x<|endoftext|>y", "<|EndOfText|>", "ΟΔΥΣΣΕΥΣ ΑΣ.", "é x ́y", "a\x1cb \x85", "", " ", "word.,", "A.B,c", "日本 語 \U0001f600"]
+    texts = ["It's, well... the Größe of don't!", "<|endoftext|> x<|endoftext|>y", "<|EndOfText|>", "ΟΔΥΣΣΕΥΣ ΑΣ.", "é x ́y", "a\x1cb \x85", "", " ", "word.,", "A.B,c", "ÀÉÎÕÜ÷ß×ÿ ŸÞþ", "naïve$$$ ÉTÉ’s l'été (a) a( a's! a<b> a|b x--", "e\u0301t\u0327 Ae\u0301", "µª º1a1", "日本 語 \U0001f600"]
     for text, ids in zip(texts, encoder(TOKENIZER).encode([t.encode() for t in texts])):
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
