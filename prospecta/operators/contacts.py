@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from prospecta import config
 from prospecta.functions import dial_number
 from prospecta.operators.ordering import by_score, top_k, with_position
+from prospecta.session import checkpoint_dir
 
 
 def with_contact_phone(leads: DataFrame) -> DataFrame:
@@ -36,7 +37,9 @@ def contact_phone(leads: DataFrame) -> DataFrame:
 
 def _first_per_phone(rows: DataFrame) -> DataFrame:
     """Keep the best row (highest score, then smallest cnpj) of every non-empty phone and
-    all phoneless rows."""
+    all phoneless rows. The rows are stored first, so pass only the columns in use."""
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     phoned = rows.filter(F.col("telefone") != F.lit(""))
     winners = phoned.groupBy("telefone").agg(
         F.min(F.struct((-F.col("lead_score")).alias("s"), F.col("cnpj").alias("c"))).alias("w")
@@ -53,8 +56,8 @@ def phone_view_order():
 
 def dedup_by_phone(leads: DataFrame, columns=("cnpj", "telefone", "lead_score")) -> DataFrame:
     """One lead per phone in view order, then every phoneless lead, with positions."""
-    rows = with_contact_phone(leads)
-    return with_position(_first_per_phone(rows).select(*columns), phone_view_order())
+    rows = with_contact_phone(leads).select(*columns)
+    return with_position(_first_per_phone(rows), phone_view_order())
 
 
 CONTACT_COLUMNS = (
@@ -66,7 +69,7 @@ CONTACT_COLUMNS = (
 def contact_list(leads: DataFrame) -> DataFrame:
     """Sales contact list: one row per phone (best score), phoneless rows last."""
     rows = with_contact_phone(leads).withColumn("email", F.coalesce(F.col("email"), F.lit("")))
-    return with_position(_first_per_phone(rows).select(*CONTACT_COLUMNS), phone_view_order())
+    return with_position(_first_per_phone(rows.select(*CONTACT_COLUMNS)), phone_view_order())
 
 
 def export_slice(leads: DataFrame, n: int | None = 100, dedup: bool = True) -> DataFrame:

@@ -142,10 +142,8 @@ def capital_percentile(leads: DataFrame, by: str = "uf") -> DataFrame:
         .groupBy(by, filled_capital().alias("capital_social"))
         .agg(F.count(F.lit(1)).alias("ties"))
     )
-    sizes = counts.groupBy(by).agg(F.sum("ties").alias("size"))
-    ranked = with_running_sum(
-        counts, [F.col("capital_social").asc()], "ties", partition_by=[by], name="upto"
-    ).join(sizes, by, "inner")
+    totals = with_running_sum(counts, [F.col("capital_social").asc()], "ties", partition_by=[by], name="upto")
+    ranked = totals.join(totals.groupBy(by).agg(F.max("upto").alias("size")), by)
     pct = ((F.col("upto") - F.col("ties")) + (F.col("ties") + F.lit(1)) / F.lit(2.0)) / F.col("size")
     return ranked.select(by, "capital_social", round_half_even(pct, 2).alias("percentil_capital_uf"))
 

@@ -333,8 +333,7 @@ def select_by_key(leads: DataFrame, keys: DataFrame | Iterable[str]) -> DataFram
 
 
 def run_summary(
-    month: str, extract: DataFrame, sector_partners: DataFrame, leads: DataFrame, labels: DataFrame,
-    blacklisted_rule: Column,
+    month: str, leads: DataFrame, sector_partners: DataFrame, labels: DataFrame, blacklisted_rule: Column
 ) -> DataFrame:
     """One row of headline counts for the month.
 
@@ -348,9 +347,11 @@ def run_summary(
         return df.agg(*cols)
 
     stacked = (
-        one(extract, leads=F.count(F.lit(1)), companies=F.countDistinct("cnpj_basico"))
+        one(
+            leads, leads=F.count(F.lit(1)), companies=F.countDistinct("cnpj_basico"),
+            qualified=F.count_if(~blacklisted_rule), blacklisted=F.count_if(blacklisted_rule),
+        )
         .unionByName(one(sector_partners, partners=F.count(F.lit(1))))
-        .unionByName(one(leads, qualified=F.count_if(~blacklisted_rule), blacklisted=F.count_if(blacklisted_rule)))
         .unionByName(one(labels, groups=F.count(F.lit(1))))
     )
     return stacked.agg(

@@ -6,6 +6,8 @@ and positions are reproducible. A missing age never satisfies an age test.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -203,8 +205,16 @@ def segment_rows(leads: DataFrame, rules: config.BlacklistRules = config.Blackli
     )
 
 
-def segment_membership(leads: DataFrame, rules: config.BlacklistRules = config.BlacklistRules()) -> DataFrame:
-    """Every (segment, lead) pair with the lead's place in the segment's order."""
+def segment_membership(
+    leads: DataFrame, rules: config.BlacklistRules = config.BlacklistRules(), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Every (segment, lead) pair with the lead's place in the segment's order.
+
+    Leads are copied for each of their segments to be sorted and numbered, so name the
+    ``columns`` to return if not all are needed.
+    """
+    keys = ["_k1", "_k2", "_k3", "_k4"]
     rows = segment_rows(leads, rules)
-    keys = [F.col(k).asc_nulls_last() for k in ("_k1", "_k2", "_k3", "_k4")]
-    return with_position(rows, keys, partition_by=["segment"]).drop("_k1", "_k2", "_k3", "_k4")
+    if columns is not None:
+        rows = rows.select("segment", *columns, *keys)
+    return with_position(rows, [F.col(k).asc_nulls_last() for k in keys], partition_by=["segment"]).drop(*keys)

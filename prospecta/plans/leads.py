@@ -238,7 +238,7 @@ def partner_portfolio(spark, root) -> DataFrame:
 def partner_roster(spark, root) -> DataFrame:
     """Partners of every lead company with their other sector companies."""
     run = LeadRun(spark, root)
-    return reports.partner_roster(run.sector_partners, run.extract)
+    return reports.partner_roster(run.shared_partners, run.extract)
 
 
 def group_siblings(spark, root, cnpj: str | None = None) -> DataFrame:
@@ -278,7 +278,7 @@ def run_summary(spark, root) -> DataFrame:
     """Headline counts of the month: leads, companies, partners, qualified, groups."""
     run = LeadRun(spark, root)
     return reports.run_summary(
-        run.month, run.extract, run.sector_partners, run.scored, run.group_labels,
+        run.month, enrich.scored_leads(run.shared_extract, run.cfg), run.shared_partners, run.group_labels,
         segments.is_blacklisted(run.cfg.blacklist),
     )
 
@@ -321,7 +321,7 @@ def state_leads(spark, root, uf: str = "SP") -> DataFrame:
 def segment_membership(spark, root, cfg: config.LeadConfig | None = None) -> DataFrame:
     """The twelve report segments, one row per (segment, lead)."""
     run = LeadRun(spark, root, cfg)
-    rows = segments.segment_membership(run.leads, run.cfg.blacklist)
+    rows = segments.segment_membership(run.leads, run.cfg.blacklist, ["cnpj", "lead_score", "motivo_exclusao"])
     return rows.select("segment", "cnpj", "position", "lead_score", "motivo_exclusao")
 
 

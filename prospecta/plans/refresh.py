@@ -38,11 +38,9 @@ def refresh(spark: SparkSession, files: DataFrame, out: str, cfg: config.LeadCon
     sinks.write_csv(run.sector_partners, f"{target}/partners")
     sinks.write_leads(run.leads, f"{target}/leads")
     stored = spark.read.parquet(f"{target}/leads")
-    members = segments.segment_membership(stored, cfg.blacklist)
     display = list(reports.REPORT_PRESET) + ["motivo_exclusao"]
-    sinks.write_segments(
-        members.select("segment", "position", *display), display, segments.SEGMENT_NAMES, f"{target}/segments"
-    )
+    members = segments.segment_membership(stored, cfg.blacklist, display)
+    sinks.write_segments(members, display, segments.SEGMENT_NAMES, f"{target}/segments")
     groups = run.group_labels.count()
     blacklisted = segments.is_blacklisted(cfg.blacklist)
     return stored.agg(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from prospecta.operators import features, segments
@@ -75,6 +78,14 @@ def test_lead_plans_stay_in_the_jvm_without_cartesian_products(spark, small):
             assert bad not in plan, f"{name} plan contains {bad}"
 
 
+@pytest.mark.parametrize("name", ["capital_percentile_by_state", "run_summary", "partner_roster", "contact_list"])
+def test_registry_tables_are_read_once(spark, small, name):
+    """Counts in the final plan; what ran before it is read from checkpoints."""
+    plan = plan_text(getattr(jobs, name)(spark, small))
+    for source in ("establishments", "companies", "partners"):
+        assert len(re.findall(rf"Location: .*{source}", plan)) <= 1, source
+
+
 def test_filters_and_columns_reach_the_scan(spark, small):
     plan = plan_text(jobs.sector_establishments(spark, small))
     assert "EqualTo(competencia," in plan and "EqualTo(situacao_cadastral,02)" in plan
