@@ -46,7 +46,7 @@ def _first_per_phone(rows: DataFrame) -> DataFrame:
     ).select(F.col("w.c").alias("cnpj"))
     kept = phoned.join(winners, "cnpj", "left_semi")
     phoneless = rows.filter(F.col("telefone") == F.lit(""))
-    return kept.unionByName(phoneless)
+    return phoneless.unionByName(kept)
 
 
 def phone_view_order():

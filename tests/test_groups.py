@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from prospecta.operators import groups
 from tests.builders import extract_rows, lead, partner_rows
 
@@ -67,6 +70,34 @@ def test_random_graphs_match_union_find_under_any_partitioning(spark):
     assert components(spark, pairs, 13) == expected
 
 
+@pytest.fixture
+def easily_skewed(spark):
+    """Joins always shuffle, and Spark takes partitions of a few kilobytes for skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_hubs_are_split_over_tasks(spark, easily_skewed):
+    # Checkpoints keep Spark from folding the hub's constant key into the plan.
+    table = lambda *columns: spark.range(1, 40_001, numPartitions=8).select(*columns).checkpoint()
+    company = F.lpad(F.col("id").cast("string"), 8, "0")
+    shared_partner = table(F.lit("***123456**").alias("cpf_cnpj_socio"), company.alias("cnpj_basico"))
+    small_hub = table(company.alias("hi"), F.lit(key(0)).alias("lo"))
+    large_hub = table(F.lit(key(99_999)).alias("hi"), company.alias("lo"))
+    for edges in (groups.star_edges(shared_partner), groups._large_star(small_hub), groups._small_star(large_hub)):
+        edges.collect()
+        assert "skew=true" in edges._jdf.queryExecution().executedPlan().toString()
+
+
 def test_short_documents_link_nothing_and_repeats_count_once(spark):
     leads = extract_rows(spark, [lead(key(i)) for i in range(1, 7)])
     partners = partner_rows(spark, [
