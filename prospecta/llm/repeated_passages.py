@@ -32,6 +32,8 @@ PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 _BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: So many words of the corpus for each group of hashes that one task compares.
 GROUP_WORDS = 2_000_000
+#: At most so many settled places go to a group together.
+SETTLED_PLACES = 1 << 18
 
 # A row holds many hashes of one group, column by column, which shuffles less than half of
 # what single rows would: both parts of the hashes, the keys of the documents in a row, how
@@ -73,7 +75,8 @@ def _blocks(found: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]], groups:
     """Rows as in ``_BLOCK`` for (key, places, two parts of a hash) of some documents.
 
     What occurs twice here is settled, and only one hash of it, without a place, goes on to
-    its group, to tell other batches."""
+    its group, to tell other batches. Its places need no comparing, so documents rather than
+    hashes choose their groups: a passage found in every batch does not bring them together."""
     key = np.repeat(np.array([k for k, *_ in found], np.int64), [len(at) for _, at, *_ in found])
     at, first, second = (np.concatenate([f[i] for f in found]) for i in (1, 2, 3))
     again, start = _again(first, second)
@@ -87,8 +90,10 @@ def _blocks(found: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]], groups:
             if len(part):
                 owner = part if places else part[:0]
                 rows.append(_block(int(group[part[0]]), first[part], second[part], key[owner], at[owner]))
-    if again.any():
-        rows.append(_block(int(group[np.argmax(again)]), none, second[:0], key[again], at[again]))
+    settled = np.flatnonzero(again)
+    for part in np.split(settled, range(SETTLED_PLACES, len(settled), SETTLED_PLACES)):
+        if len(part):
+            rows.append(_block(int(key[part[0]] % groups), none, second[:0], key[part], at[part]))
     return pd.DataFrame(rows, columns=["group", "first", "second", "keys", "counts", "places"])
 
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from prospecta.llm import repeated_passages as rp
@@ -48,5 +49,16 @@ def test_same_as_plain_search(spark, scratch_dir, monkeypatch, group_words):
     assert Counter(map(tuple, _rows(spark, scratch_dir, rows))) == expected
 
 
+def test_places_of_a_common_header_are_spread_over_groups():
+    header, groups = b" ".join(b"header%d" % k for k in range(60)), 50
+    held = Counter()
+    for batch in range(200):
+        keys = [int(k) for k in np.random.default_rng(batch).integers(-(2**63), 2**63 - 1, 3)]
+        rows = rp._blocks([rp._anchors(k, header + b" own%d" % k) for k in keys], groups)
+        for group, first, places in zip(rows["group"], rows["first"], rows["places"]):
+            held[group] += 0 if first else len(places)
+    assert max(held.values()) < 0.1 * sum(held.values())
+
+
 def test_empty_table(spark, scratch_dir):
     assert _rows(spark, scratch_dir, []) == []
