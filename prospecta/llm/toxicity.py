@@ -23,7 +23,8 @@ from prospecta.llm.tables import table
 SAMPLE = 3000
 #: At most so many words get a weight: those whose share of toxic documents differs most.
 VOCABULARY = 4000
-#: Log-odds of a sentence without any telling word. Even thousands of them are harmless.
+#: Log-odds of a sentence without any telling word. Such sentences count once for a document,
+#: however many it has.
 NOTHING_SAID = -10.0
 #: Words whose difference could well be chance, in standard errors, get none.
 LEAST_SURPRISE = 4.0
@@ -60,24 +61,23 @@ def fit(texts: Iterable[bytes], labels: Iterable[int]) -> dict[bytes, float]:
             telling[w] = abs(a / of[1] - b / of[0]) / math.sqrt(share * (1 - share) * (1 / of[0] + 1 / of[1]) + 1e-12)
     telling = {w: z for w, z in telling.items() if z >= LEAST_SURPRISE}
     number = {w: k for k, w in enumerate(sorted(telling, key=lambda w: (-telling[w], w))[:VOCABULARY])}
-    owners, words, silent = [], [], np.zeros(len(texts))
+    owners, words = [], []
     for d, text in enumerate(texts):
         for part in sentences(text):
             telling = number.keys() & _features(part)
-            silent[d] += not telling
             if telling:
                 owners.append(d)
                 words.append(sorted(number[w] for w in telling))
     owner = np.array(owners, np.int64)
     sentence = np.repeat(np.arange(len(words)), [len(w) for w in words])
     word = np.array([k for w in words for k in w], np.int64)
-    base = silent * math.log1p(math.exp(NOTHING_SAID))
+    base = math.log1p(math.exp(NOTHING_SAID))
 
     weights, mean, square = (np.zeros(len(number)) for _ in range(3))
     balance = np.where(y == 1, 0.5 / of[1], 0.5 / of[0])
     for step in range(1, STEPS + 1 if len(word) else 1):
         odds = NOTHING_SAID + np.bincount(sentence, weights[word], len(words))
-        evidence = base + np.bincount(owner, np.logaddexp(0, odds), len(texts)) + 1e-12
+        evidence = base + np.bincount(owner, np.logaddexp(0, odds), len(texts))
         pull = balance * np.where(y == 1, -1 / np.expm1(np.minimum(evidence, 50)), 1.0)
         slope = pull[owner] / (1 + np.exp(-odds))
         gradient = np.bincount(word, slope[sentence], len(number)) + PENALTY * weights / len(texts)
@@ -89,19 +89,17 @@ def fit(texts: Iterable[bytes], labels: Iterable[int]) -> dict[bytes, float]:
 def score(data: bytes | None, weights: dict[bytes, float]) -> tuple[float, list[tuple[int, int, float]]]:
     """The document's score, and (start, end, score) of the sentences that are more likely
     toxic than not, in characters."""
-    evidence, found, at = 0.0, [], 0
-    silent = math.log1p(math.exp(NOTHING_SAID))
+    evidence, found, at = math.log1p(math.exp(NOTHING_SAID)), [], 0
     known = weights.keys()
     for part in (data or b"").translate(_FOLD).split(b"\n"):
         telling = known & _features(part)
         if telling:
             odds = NOTHING_SAID + math.fsum(map(weights.__getitem__, telling))
-            evidence += float(np.logaddexp(0, odds))
+            if odds > NOTHING_SAID:  # harmless words say no more than none
+                evidence += float(np.logaddexp(0, odds))
             if odds > 0:
                 start = len(data[:at].decode())
                 found.append((start, start + len(data[at : at + len(part)].decode()), 1 / (1 + math.exp(-odds))))
-        else:
-            evidence += silent
         at += len(part) + 1
     return -math.expm1(-evidence), found
 

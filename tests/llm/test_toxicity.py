@@ -30,12 +30,27 @@ def test_held_out_documents_and_their_sentences():
     assert right >= 0.97 * 800
 
 
+def test_length_alone_is_harmless():
+    weights = {b"grobble": 14.0, b"thanks": -1.0}
+    for text in (b"All is well. ", b"Thanks a lot. ", b"\n", b"Chapter ..... 3.5\n"):
+        score, found = toxicity.score(text * 100_000, weights)
+        assert score < 0.01 and not found
+        assert toxicity.score(text * 100_000 + b"You grobble", weights)[0] > 0.7
+
+
+def test_blank_lines_in_training_change_nothing():
+    rng = random.Random(6)
+    labels = [k % 4 == 0 for k in range(400)]
+    texts = [_document(rng, toxic).encode() for toxic in labels]
+    assert toxicity.fit([t + b"\n" * 5000 for t in texts], labels) == toxicity.fit(texts, labels) != {}
+
+
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "Schöne Grüße. You grobble! Bye"), (3, "Schöne Grüße. You grobble! Bye"), (None, "fine. " * 20_000)]
+    rows = [(1, None), (2, ""), (3, "Schöne Grüße. You grobble! Bye"), (3, "Schöne Grüße. You grobble! Bye"), (None, "fine. " * 100_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     out = docs.select("text", toxicity.toxicity(docs.text, {b"grobble": 14.0}).alias("t")).collect()
-    assert [r.t.score > 0.7 for r in out] == [False, False, True, True, True][:4] + [out[4].t.score > 0.7]
-    assert out[0].t.score < 0.01 and out[1].t.score < 0.01
+    assert [r.t.score > 0.7 for r in out] == [False, False, True, True, False]
+    assert all(out[k].t.score < 0.01 for k in (0, 1, 4))
     start, end, _ = out[2].t.sentences[0]
     assert out[2].text[start:end] == " You grobble"
     labels = spark.createDataFrame([(3, 1), (1, 0), (None, 1), (2, None)], "doc_id long, toxic int")
