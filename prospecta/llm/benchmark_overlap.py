@@ -1,8 +1,8 @@
 """Training documents that hold passages of benchmark items.
 
 Each task splits its documents into shards of bounded size and sorts a suffix array of
-every shard. Each suffix of the benchmark is binary-searched in it, which finds all
-occurrences of the words it starts with, and the longest verbatim match next to them.
+every shard. Each window of the benchmark is binary-searched in it, which finds all its
+occurrences, and those that start a verbatim match are followed to the end of the match.
 Documents are read once and never shuffled. The benchmark travels to the tasks in blocks
 of bounded size; a larger benchmark takes further passes over the documents.
 """
@@ -99,16 +99,17 @@ class Shard:
             return self.array[:0]
         return self.origin[self.array[low : bisect_right(self.array, window, lo=low, key=prefix)]]
 
-    def longest_match(self, suffix: bytes) -> tuple[int, int]:
-        """(words, start) of the longest match of ``suffix``: it is one of the neighbours of
-        the place where the suffix itself would stand."""
-        prefix, wanted, best = self._prefix(len(suffix)), np.frombuffer(suffix, ">u4"), (0, 0)
-        at = bisect_left(self.array, suffix, key=prefix)
-        for i in self.array[max(at - 1, 0) : at + 1]:
-            there = np.frombuffer(prefix(i), ">u4")
-            same = np.append(there == wanted[: len(there)], False)
-            best = max(best, (int(np.argmin(same)), int(self.origin[i])))
-        return best
+
+def longest_matches(words: np.ndarray, starts: np.ndarray, item: np.ndarray, at: int, size: int) -> Iterator[tuple[int, int]]:
+    """(start, words) of the matches that begin at ``starts`` and at word ``at`` of ``item``,
+    where ``size`` words are known to match. Those that also match one word earlier are
+    parts of a longer match and left out. ``words`` ends with a 0, which no item has."""
+    if at:
+        starts = starts[words[starts - 1] != item[at - 1]]
+    while len(starts):
+        more = words[starts + size] == item[at + size] if at + size < len(item) else np.zeros(len(starts), bool)
+        yield from ((int(start), size) for start in starts[~more])
+        starts, size = starts[more], size + 1
 
 
 def search_shard(docs: list[np.ndarray], block: Block) -> list[tuple]:
@@ -122,7 +123,6 @@ def search_shard(docs: list[np.ndarray], block: Block) -> list[tuple]:
     depth = np.zeros(len(words) + 1, np.int64)
     items: list[set[str]] = [set() for _ in docs]
     matches: list[list[tuple]] = [[] for _ in docs]
-    extended: dict[int, int] = {}
     for window, places in block.windows.items():
         starts = shard.occurrences(window)
         if not len(starts):
@@ -134,9 +134,7 @@ def search_shard(docs: list[np.ndarray], block: Block) -> list[tuple]:
             items[d] |= ids
         for k, at in places:
             item_id, coded = block.items[k]
-            if at + len(window) > extended.get(k, 0):  # else an earlier match covers it
-                n, start = shard.longest_match(coded[at:])
-                extended[k] = at + 4 * n
+            for start, n in longest_matches(words, starts, np.frombuffer(coded, ">u4"), at // 4, len(window) // 4):
                 d = int(owner(start))
                 matches[d].append((item_id, at // 4, int(start - offsets[d]), n))
     hit = np.cumsum(depth[:-1]) > 0
@@ -206,12 +204,11 @@ def with_overlap(
 ) -> DataFrame:
     """Add a struct ``name`` with the fields of ``RESULT``: the number of words, the word
     spans that lie in windows of the benchmark, the items they come from, and the longest
-    matches.
+    matches, which no further word on either side would fit.
 
     A window is ``window`` consecutive words of an item; a shorter item is one window. Null
     texts have no words. Items with a null id mark words but are not listed, and rows that
-    repeat an id count as one item. Every shard reports the longest match of a passage
-    once, in one of the documents that hold it.
+    repeat an id count as one item.
     """
     found = None
     for block in _blocks(benchmark, window, key):

@@ -64,6 +64,33 @@ def test_longest_match_and_its_place(spark):
     assert tuple(match) == ("1", 0, 1, _words(PASSAGE).index("örtliche"))
 
 
+def _longest_matches(text, items, window=10):
+    words, found = _words(text), set()
+    for item_id, item in items:
+        item = _words(item)
+        for i in range(len(item)):
+            for j in range(len(words)):
+                if i and j and item[i - 1] == words[j - 1]:
+                    continue
+                n = 0
+                while i + n < len(item) and j + n < len(words) and item[i + n] == words[j + n]:
+                    n += 1
+                if n >= min(window, len(item)):
+                    found.add((None if item_id is None else str(item_id), i, j, n))
+    return found
+
+
+def test_every_document_has_its_longest_matches(spark):
+    tail = " ".join(PASSAGE.split()[5:])
+    items = [*ITEMS, (7, f"{tail} {PASSAGE}")]
+    docs = [*DOCS, *((k, f"{'more ' * k}{PASSAGE} and {tail}", 0) for k in range(20, 30))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, x int").coalesce(1)
+    rows = overlap.with_overlap(frame, spark.createDataFrame(items, "item_id long, text string")).collect()
+    for r in rows:
+        assert {tuple(m) for m in r.overlap.matches} == _longest_matches(r.text, items)
+        assert bool(r.overlap.matches) == bool(r.overlap.spans)
+
+
 def test_affected_documents_go_and_columns_stay(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string, overlap int")
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
