@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prospecta.operators.joins import same
 from prospecta.operators.ordering import with_position
 from prospecta.session import checkpoint_dir
 
@@ -55,25 +56,13 @@ def star_edges(incidence: DataFrame, key: Sequence[str] = DOCUMENT_KEY) -> DataF
     """Edges (hi, lo) linking every company of a key to the key's smallest company."""
     hubs = incidence.groupBy(*(F.col(k).alias(f"hub_{k}") for k in key)).agg(F.min("cnpj_basico").alias("lo"))
     return (
-        incidence.join(hubs, _same(*((F.col(k), F.col(f"hub_{k}")) for k in key)), "inner")
+        incidence.join(hubs, same(*((F.col(k), F.col(f"hub_{k}")) for k in key)), "inner")
         .filter(F.col("cnpj_basico") != F.col("lo"))
         .select(F.col("cnpj_basico").alias("hi"), "lo")
         .distinct()
     )
 
 
-def _same(*columns: tuple[Column, Column]) -> Column:
-    """Equality of column pairs, as a join condition that Spark can split under skew.
-
-    A side that is already partitioned by the plain column (an aggregate, for instance)
-    gets no exchange of its own, and then a hub's rows all meet in one task. Comparing
-    structs makes both sides plain exchanges, whose large partitions are split.
-    """
-    return F.struct(*(a.alias(f"k{i}") for i, (a, _) in enumerate(columns))) == F.struct(
-        *(b.alias(f"k{i}") for i, (_, b) in enumerate(columns))
-    )
-
-
 def _smallest_lower(edges: DataFrame) -> DataFrame:
     """Per node with a smaller neighbour: the smallest such neighbour."""
     return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
@@ -83,7 +72,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node to the smallest node around its smaller neighbour."""
     m = _smallest_lower(edges)
     return (
-        edges.join(m, _same((F.col("lo"), F.col("node"))), "left")
+        edges.join(m, same((F.col("lo"), F.col("node"))), "left")
         .select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo"))
         .distinct()
     )
@@ -92,7 +81,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Re-attach each node's smaller neighbours (and itself) to the smallest of them."""
     m = _smallest_lower(edges)
-    joined = edges.join(m, _same((F.col("hi"), F.col("node"))), "inner")
+    joined = edges.join(m, same((F.col("hi"), F.col("node"))), "inner")
     spokes = joined.filter(F.col("lo") != F.col("m")).select(
         F.col("lo").alias("hi"), F.col("m").alias("lo")
     )

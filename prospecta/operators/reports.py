@@ -12,6 +12,7 @@ from prospecta.functions import (
     ascii_upper, form_encode, label_billions, label_millions, like_pattern, money_cents,
     money_whole, plain_decimals,
 )
+from prospecta.operators.joins import same
 from prospecta.operators.ordering import by_capital, by_score, top_k, with_position
 
 NO_NAME = "(sem razão social)"
@@ -125,7 +126,8 @@ def partner_roster(sector_partners: DataFrame, leads: DataFrame) -> DataFrame:
     """Partners of every lead company with how many other sector companies each holds."""
     companies = leads.select("cnpj_basico").distinct()
     rows = sector_partners.join(companies, "cnpj_basico", "left_semi")
-    return rows.join(partner_portfolio(sector_partners), "cpf_cnpj_socio", "left").select(
+    held = partner_portfolio(sector_partners).withColumnRenamed("cpf_cnpj_socio", "document")
+    return rows.join(held, same((F.col("cpf_cnpj_socio"), F.col("document"))), "left").select(
         "cnpj_basico", "nome_socio", "tipo_socio", "qualificacao_socio", "data_entrada",
         "faixa_etaria", "cpf_cnpj_socio",
         (F.coalesce(F.col("qtd_empresas"), F.lit(1)) - F.lit(1)).cast("long").alias(

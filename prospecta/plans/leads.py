@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta import config
-from prospecta.operators import changes, contacts, enrich, extract, features, groups, reports, segments
+from prospecta.operators import (
+    changes, contact_reach, contacts, enrich, extract, features, groups, ownership, reports, segments, shared_partners,
+)
 from prospecta.operators.ordering import by_score, top_k
 from prospecta.sources.registry import Snapshot, latest_month, read_snapshot, read_table
 
@@ -230,6 +232,22 @@ def corporate_groups_by_document_and_name(spark, root) -> DataFrame:
     return groups.corporate_groups(incidence, groups.DOCUMENT_AND_NAME_KEY)
 
 
+def shared_partner_pairs(spark, root) -> DataFrame:
+    """Every pair of lead companies that share a partner document."""
+    return shared_partners.company_pairs(LeadRun(spark, root).incidence)
+
+
+def shared_partner_classes(spark, root) -> DataFrame:
+    """Lead companies by equal partners, with how many companies each shares a partner."""
+    return shared_partners.company_links(LeadRun(spark, root).incidence)
+
+
+def controlling_companies(spark, root) -> DataFrame:
+    """The company at the top of each lead company's chain of corporate owners."""
+    run = LeadRun(spark, root)
+    return ownership.controlling_companies(run.extract, run.snap.partners, run.snap.companies)
+
+
 def partner_portfolio(spark, root) -> DataFrame:
     """Number of sector companies per partner document."""
     return reports.partner_portfolio(LeadRun(spark, root).sector_partners)
@@ -333,6 +351,12 @@ def contact_phone(spark, root) -> DataFrame:
     return contacts.contact_phone(LeadRun(spark, root).extract)
 
 
+def lead_contact_reach(spark, root) -> DataFrame:
+    """How many companies of the whole registry use each lead's phone and e-mail."""
+    run = LeadRun(spark, root)
+    return contact_reach.lead_contact_reach(run.extract, run.snap.establishments)
+
+
 def dedup_by_phone(spark, root) -> DataFrame:
     """One lead per phone in score order, phoneless leads last."""
     return contacts.dedup_by_phone(LeadRun(spark, root).scored)

@@ -566,3 +566,45 @@ SELECT cpf_cnpj_socio,
   count(DISTINCT cnpj_basico) AS qtd_empresas, count(DISTINCT nome_socio) AS qtd_nomes,
   row_number() OVER (ORDER BY count(DISTINCT cnpj_basico) DESC, cpf_cnpj_socio) AS position
 FROM sector_partners WHERE cpf_cnpj_socio IS NOT NULL GROUP BY cpf_cnpj_socio"""
+
+SHARED_PARTNER_PAIRS_SQL = f"""WITH {_GROUPS}
+SELECT a.cnpj_basico AS company_a, b.cnpj_basico AS company_b, count(*) AS shared_documents
+FROM incidence a JOIN incidence b ON a.cpf_cnpj_socio = b.cpf_cnpj_socio AND a.cnpj_basico < b.cnpj_basico
+GROUP BY ALL"""
+
+SHARED_PARTNER_CLASSES_SQL = f"""WITH {_GROUPS},
+held AS (SELECT cnpj_basico, list_sort(list(cpf_cnpj_socio)) AS documents FROM incidence GROUP BY cnpj_basico)
+SELECT cnpj_basico, min(cnpj_basico) OVER (PARTITION BY documents) AS class_id,
+  count(*) OVER (PARTITION BY documents) AS class_companies,
+  (SELECT count(*) FROM pair_edges WHERE src = held.cnpj_basico AND dst <> src) AS linked_companies
+FROM held"""
+
+CONTROLLING_COMPANIES_SQL = rf"""WITH {_BASE},
+owners AS (
+  SELECT DISTINCT p.cnpj_basico AS company, left(p.cpf_cnpj_socio, 8) AS owner
+  FROM partners p JOIN month ON p.competencia = month.m
+  WHERE p.tipo_socio = '1' AND regexp_full_match(p.cpf_cnpj_socio, '[0-9]{{14}}') AND p.cnpj_basico <> left(p.cpf_cnpj_socio, 8)
+),
+tops AS (
+  SELECT company, arg_min(node, (levels, node)) AS top, min(levels) AS levels FROM (
+    WITH RECURSIVE way(company, node, levels, seen) AS (
+      SELECT DISTINCT cnpj_basico, cnpj_basico, 0, [cnpj_basico] FROM extract
+      UNION ALL
+      SELECT way.company, o.owner, levels + 1, list_append(seen, o.owner)
+      FROM way JOIN owners o ON way.node = o.company WHERE NOT list_contains(seen, o.owner)
+    ) SELECT * FROM way WHERE node NOT IN (SELECT company FROM owners)
+  ) GROUP BY company
+)
+SELECT e.cnpj_basico, t.top AS top_cnpj_basico, CAST(t.levels AS BIGINT) AS levels, c.razao_social AS top_razao_social
+FROM (SELECT DISTINCT cnpj_basico FROM extract) e
+LEFT JOIN tops t ON e.cnpj_basico = t.company
+LEFT JOIN (SELECT DISTINCT cnpj_basico, razao_social FROM cur_companies) c ON t.top = c.cnpj_basico"""
+
+_CONTACTS = f"{_PHONE} AS telefone, CASE WHEN regexp_full_match(email, '{_EMAIL}') THEN lower(email) ELSE '' END AS email"
+
+LEAD_CONTACT_REACH_SQL = f"""WITH {_BASE},
+used AS (SELECT DISTINCT cnpj_basico, {_CONTACTS} FROM establishments JOIN month ON competencia = m)
+SELECT cnpj, telefone,
+  (SELECT count(DISTINCT cnpj_basico) FROM used u WHERE u.telefone = l.telefone AND l.telefone <> '') AS phone_companies,
+  email, (SELECT count(DISTINCT cnpj_basico) FROM used u WHERE u.email = l.email AND l.email <> '') AS email_companies
+FROM (SELECT cnpj, {_CONTACTS} FROM extract) l"""

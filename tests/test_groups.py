@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
-from prospecta.operators import groups
+from prospecta.operators import groups, reports
+from prospecta.schemas import SECTOR_PARTNER_COLUMNS
 from tests.builders import extract_rows, lead, partner_rows
 
 
@@ -70,22 +70,6 @@ def test_random_graphs_match_union_find_under_any_partitioning(spark):
     assert components(spark, pairs, 13) == expected
 
 
-@pytest.fixture
-def easily_skewed(spark):
-    """Joins always shuffle, and Spark takes partitions of a few kilobytes for skewed."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def test_hubs_are_split_over_tasks(spark, easily_skewed):
     # Checkpoints keep Spark from folding the hub's constant key into the plan.
     table = lambda *columns: spark.range(1, 40_001, numPartitions=8).select(*columns).checkpoint()
@@ -98,6 +82,16 @@ def test_hubs_are_split_over_tasks(spark, easily_skewed):
         assert "skew=true" in edges._jdf.queryExecution().executedPlan().toString()
 
 
+def test_partners_without_a_real_document_are_split_over_tasks(spark, easily_skewed):
+    company = F.lpad(F.col("id").cast("string"), 8, "0").alias("cnpj_basico")
+    document = F.when(F.col("id") % 2 == 0, "***000000**").alias("cpf_cnpj_socio")
+    rest = [F.lit(c).alias(c) for c in SECTOR_PARTNER_COLUMNS if c not in ("cnpj_basico", "cpf_cnpj_socio")]
+    partners = spark.range(1, 40_001, numPartitions=8).select(company, document, *rest).checkpoint()
+    roster = reports.partner_roster(partners, partners)
+    assert {(r["cpf_cnpj_socio"], r["qtd_outras_empresas"]) for r in roster.collect()} == {(None, 0), ("***000000**", 19_999)}
+    assert "skew=true" in roster._jdf.queryExecution().executedPlan().toString()
+
+
 def test_short_documents_link_nothing_and_repeats_count_once(spark):
     leads = extract_rows(spark, [lead(key(i)) for i in range(1, 7)])
     partners = partner_rows(spark, [

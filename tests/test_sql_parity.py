@@ -14,6 +14,7 @@ CORE = (
     "sector_extract", "sector_partners", "qualify_leads", "blacklist_with_reasons",
     "segment_membership", "contact_list", "email_list", "corporate_groups",
     "corporate_group_labels", "capital_percentile_by_state", "state_ranking", "facet_counts",
+    "shared_partner_pairs", "shared_partner_classes", "controlling_companies", "lead_contact_reach", "partner_roster",
 )
 
 
