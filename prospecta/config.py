@@ -88,6 +88,26 @@ class BlacklistRules:
     young_min_capital: float = 500_000.0
 
 
+@dataclass(frozen=True)
+class BlacklistSetting:
+    """Thresholds to try out. A limit that is None switches its rule off."""
+
+    name: str
+    min_capital: float | None = 50_000.0
+    young_age: float | None = 0.5
+    young_capital: float | None = 500_000.0
+    need_contact: bool = True
+
+
+# The thresholds in use, and each of their rules switched off.
+BLACKLIST_SETTINGS = (
+    BlacklistSetting("reference"),
+    BlacklistSetting("no_min_capital", min_capital=None),
+    BlacklistSetting("no_young_rule", young_age=None),
+    BlacklistSetting("no_contact_rule", need_contact=False),
+)
+
+
 @dataclass(frozen=True)
 class LeadConfig:
     """All parameters of one pipeline run."""

@@ -1,5 +1,5 @@
-"""Month-over-month changes of the registry: which sites changed status, e-mail or
-activity between the previous snapshot and the current one.
+"""Month-over-month changes: which sites changed status, e-mail or activity between the
+previous snapshot and the current one, and which leads came, went or changed sides.
 
 Both months are reduced to one row per site key (copies are identical rows), joined on
 the key, and compared null-safely; one output row per changed field.
@@ -7,7 +7,7 @@ the key, and compared null-safely; one output row per changed field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospecta.schemas import SITE_KEY
@@ -45,3 +45,29 @@ def site_changes(establishments: DataFrame, month: str, before: str | None,
         .select(*SITE_KEY, "c.field", "c.previous", "c.current")
         .filter(~F.col("previous").eqNullSafe(F.col("current")))
     )
+
+
+def lead_movement(before: DataFrame, now: DataFrame, sites_now: DataFrame, blacklisted: Column) -> DataFrame:
+    """What a month changed for every lead of that month or the one before it.
+
+    ``before`` and ``now`` are the scored leads of both months, and ``sites_now`` has the
+    sites of the later month, leads or not. ``movement`` is new, gone, qualified, blacklisted
+    or kept; ``status_now`` tells why a lead is gone, and is null if the site itself is.
+    """
+
+    def side(leads: DataFrame, name: str, *more: Column) -> DataFrame:
+        return leads.select("cnpj", F.col("lead_score").alias(f"score_{name}"), blacklisted.alias(f"out_{name}"), *more)
+
+    # Only the earlier leads can be gone, so only their sites are looked up.
+    key = F.concat(*SITE_KEY).alias("cnpj")
+    status = sites_now.select(key, F.col("situacao_cadastral").alias("status_now")).join(before.select("cnpj"), "cnpj", "left_semi").distinct()
+    known = side(before, "before").join(status, "cnpj", "left")
+    new, gone = F.col("out_before").isNull(), F.col("out_now").isNull()
+    movement = (
+        F.when(new, "new").when(gone, "gone").when(F.col("out_before") & ~F.col("out_now"), "qualified")
+        .when(~F.col("out_before") & F.col("out_now"), "blacklisted").otherwise("kept")
+    )
+    current = side(now, "now", F.col("situacao_cadastral").alias("lead_status"))
+    return known.join(current, "cnpj", "full").select(
+        "cnpj", movement.alias("movement"), "score_before", "score_now", F.coalesce("lead_status", "status_now").alias("status_now")
+    )

@@ -6,6 +6,7 @@ and positions are reproducible. A missing age never satisfies an age test.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +62,41 @@ def blacklist(
     return with_position(out, by_score())
 
 
+def compare_settings(
+    leads: DataFrame,
+    settings: Sequence[config.BlacklistSetting],
+    rules: config.BlacklistRules = config.BlacklistRules(),
+) -> DataFrame:
+    """How many leads each setting qualifies and blacklists, and how many it gains and loses
+    against ``rules``. The settings are data: one pass over the leads tries all of them."""
+    names = [s.name for s in settings]
+    if len(set(names)) < len(names):
+        raise ValueError("settings need names of their own")
+    limits = "name string, min_capital double, young_age double, young_capital double, need_contact boolean"
+    table = leads.sparkSession.createDataFrame([dataclasses.astuple(s) for s in settings], limits)
+    tried = F.array(*(F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(dataclasses.astuple(s), table.schema))) for s in settings))
+
+    capital, age = F.col("capital_social"), F.col("idade_anos")
+    broken = [
+        capital < F.col("s.min_capital"),
+        (age < F.col("s.young_age")) & (capital < F.col("s.young_capital")),
+        F.col("s.need_contact") & ~F.col("tem_email_valido") & ~F.col("tem_telefone_valido"),
+    ]
+    out = F.lit(False)
+    for rule in broken:  # a limit that is null switches its rule off
+        out = out | F.coalesce(rule, F.lit(False))
+    judged = leads.select(
+        "capital_social", "idade_anos", "tem_email_valido", "tem_telefone_valido", is_blacklisted(rules).alias("was_out"), F.explode(tried).alias("s")
+    ).select(F.col("s.name").alias("name"), "was_out", out.alias("out"))
+    counts = judged.groupBy("name").agg(
+        F.count_if(~F.col("out")).alias("qualified"), F.count_if("out").alias("blacklisted"),
+        F.count_if(F.col("was_out") & ~F.col("out")).alias("gained"), F.count_if(~F.col("was_out") & F.col("out")).alias("lost"),
+    )
+    return table.select("name").join(counts, "name", "left").select(
+        F.col("name").alias("setting"), *(F.coalesce(c, F.lit(0)).alias(c) for c in ("qualified", "blacklisted", "gained", "lost"))
+    )
+
+
 def qualified_rows(leads: DataFrame, rules: config.BlacklistRules = config.BlacklistRules()) -> DataFrame:
     """Leads fit for selling: the complement of the blacklist."""
     return leads.filter(~is_blacklisted(rules))
@@ -109,14 +145,13 @@ def large_established(leads: DataFrame) -> DataFrame:
     )
 
 
+def contactable_filter(min_score: float = 60.0) -> Column:
+    return (F.col("lead_score") >= F.lit(min_score)) & F.col("tem_email_valido") & F.col("tem_telefone_valido")
+
+
 def contactable(leads: DataFrame, min_score: float = 60.0) -> DataFrame:
     """Leads scoring at least ``min_score`` with a valid e-mail and a valid phone."""
-    cond = (
-        (F.col("lead_score") >= F.lit(min_score))
-        & F.col("tem_email_valido")
-        & F.col("tem_telefone_valido")
-    )
-    return with_position(leads.filter(cond).select(*SCORE_LIST_COLUMNS), by_score())
+    return with_position(leads.filter(contactable_filter(min_score)).select(*SCORE_LIST_COLUMNS), by_score())
 
 
 def by_signals_filter(min_score: float = 60.0, min_signals: int = 2) -> Column:

@@ -8,7 +8,7 @@ current snapshot -> sector sites -> extract -> scored leads -> enriched leads.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from prospecta import config
 from prospecta.operators import (
-    changes, contact_reach, contacts, enrich, extract, features, groups, ownership, reports, segments, shared_partners,
+    changes, contact_reach, contacts, data_problems, enrich, extract, features, groups, ownership, reports, sectors,
+    segments, shared_partners,
 )
 from prospecta.operators.ordering import by_score, top_k
 from prospecta.sources.registry import Snapshot, latest_month, read_snapshot, read_table
@@ -286,6 +287,13 @@ def blacklist_with_reasons(spark, root, profile: str = "report", cfg: config.Lea
     return segments.blacklist(run.scored, profile, run.cfg.blacklist)
 
 
+def compare_blacklist_settings(
+    spark, root, settings: Sequence[config.BlacklistSetting] = config.BLACKLIST_SETTINGS
+) -> DataFrame:
+    """What other exclusion thresholds would do to the leads."""
+    return segments.compare_settings(LeadRun(spark, root).scored, settings)
+
+
 def qualified_leads(spark, root, cfg: config.LeadConfig | None = None) -> DataFrame:
     """Leads fit for selling, best score first."""
     run = LeadRun(spark, root, cfg)
@@ -496,6 +504,30 @@ def site_changes(spark, root) -> DataFrame:
     return changes.site_changes(table, month, changes.previous_month(table, month))
 
 
+def monthly_lead_movement(spark, root, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Leads that are new, gone, newly qualified or newly blacklisted since the month before."""
+    cfg = config.LeadConfig(as_of=as_of)
+    run = LeadRun(spark, root, cfg)
+    earlier = changes.previous_month(read_table(spark, root, "establishments"), run.month)
+    before = LeadRun(spark, root, cfg, earlier).scored if earlier else run.scored.filter(F.lit(False))
+    return changes.lead_movement(before, run.scored, run.snap.establishments, segments.is_blacklisted(cfg.blacklist))
+
+
+def lead_data_problems(spark, root) -> DataFrame:
+    """Stored values to correct, as they cost selected sites their place or points."""
+    run = LeadRun(spark, root)
+    sites = extract.sector_sites(
+        run.snap.establishments, run.cfg.sector_code, run.cfg.active_status, data_problems.CHECKED_SITE_COLUMNS
+    )
+    return data_problems.lead_data_problems(sites, run.snap.companies)
+
+
+def sector_overview(spark, root, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """All activity codes compared as lead markets."""
+    snap = read_snapshot(spark, root)
+    return sectors.sector_overview(snap.establishments, snap.companies, config.LeadConfig(as_of=as_of))
+
+
 def partner_hubs(spark, root) -> DataFrame:
     """Partner documents ranked by the number of sector companies listing them."""
     return reports.partner_hubs(LeadRun(spark, root).sector_partners)

@@ -608,3 +608,65 @@ SELECT cnpj, telefone,
   (SELECT count(DISTINCT cnpj_basico) FROM used u WHERE u.telefone = l.telefone AND l.telefone <> '') AS phone_companies,
   email, (SELECT count(DISTINCT cnpj_basico) FROM used u WHERE u.email = l.email AND l.email <> '') AS email_companies
 FROM (SELECT cnpj, {_CONTACTS} FROM extract) l"""
+
+_R1, _R2 = "capital_social < 50000", "coalesce(idade_anos < 0.5 AND capital_social < 500000, false)"
+_R3 = "(NOT tem_email_valido AND NOT tem_telefone_valido)"
+
+COMPARE_BLACKLIST_SETTINGS_SQL = f"""WITH {_SCORED},
+judged AS (
+  SELECT 'reference' AS setting, is_qualified AS was, is_qualified AS ok FROM scored
+  UNION ALL SELECT 'no_min_capital', is_qualified, NOT ({_R2} OR {_R3}) FROM scored
+  UNION ALL SELECT 'no_young_rule', is_qualified, NOT ({_R1} OR {_R3}) FROM scored
+  UNION ALL SELECT 'no_contact_rule', is_qualified, NOT ({_R1} OR {_R2}) FROM scored
+)
+SELECT setting, count(*) FILTER (ok) AS qualified, count(*) FILTER (NOT ok) AS blacklisted,
+  count(*) FILTER (ok AND NOT was) AS gained, count(*) FILTER (was AND NOT ok) AS lost
+FROM judged GROUP BY setting"""
+
+_BEFORE = _SCORED.replace(
+    "max(competencia) AS m FROM establishments",
+    "max(competencia) AS m FROM establishments WHERE competencia < (SELECT max(competencia) FROM establishments)",
+)
+
+MONTHLY_LEAD_MOVEMENT_SQL = f"""SELECT cnpj,
+  CASE WHEN b.lead_score IS NULL THEN 'new' WHEN n.lead_score IS NULL THEN 'gone'
+       WHEN n.is_qualified AND NOT b.is_qualified THEN 'qualified'
+       WHEN b.is_qualified AND NOT n.is_qualified THEN 'blacklisted' ELSE 'kept' END AS movement,
+  b.lead_score AS score_before, n.lead_score AS score_now, s.situacao_cadastral AS status_now
+FROM (WITH {_BEFORE} SELECT * FROM scored) b FULL JOIN (WITH {_SCORED} SELECT * FROM scored) n USING (cnpj)
+LEFT JOIN (
+  SELECT DISTINCT cnpj_basico || cnpj_ordem || cnpj_dv AS cnpj, situacao_cadastral FROM establishments
+  WHERE competencia = (SELECT max(competencia) FROM establishments)
+) s USING (cnpj)"""
+
+LEAD_DATA_PROBLEMS_SQL = rf"""WITH {_BASE},
+checked AS (
+  SELECT s.cnpj_basico || s.cnpj_ordem || s.cnpj_dv AS cnpj, s.data_inicio_atividade AS start, s.email, s.telefone1,
+    c.cnpj_basico AS company, c.capital_social AS capital
+  FROM sites s LEFT JOIN cur_companies c ON s.cnpj_basico = c.cnpj_basico
+)
+SELECT cnpj, 'no_company' AS problem, NULL AS value FROM checked WHERE company IS NULL
+UNION ALL SELECT cnpj, 'capital', capital FROM checked
+  WHERE NOT regexp_full_match(replace(capital, ',', '.'), '[+-]?[0-9]+(\.[0-9]*)?')
+UNION ALL SELECT cnpj, 'start_date', start FROM checked
+  WHERE start IS NOT NULL AND (NOT regexp_full_match(start, '[0-9]{{8}}') OR try_strptime(start, '%Y%m%d') IS NULL)
+UNION ALL SELECT cnpj, 'email', email FROM checked WHERE NOT regexp_full_match(email, '{_EMAIL}')
+UNION ALL SELECT cnpj, 'phone', telefone1 FROM checked WHERE NOT regexp_full_match(telefone1, '[0-9]{{8,11}}')"""
+
+# All active sites are scored, whatever their activity.
+_ALL_SCORED = _SCORED.replace(
+    "\n    AND (e.cnae_principal = '4110700' OR contains(e.cnae_secundario, '4110700'))", ""
+)
+
+SECTOR_OVERVIEW_SQL = f"""WITH {_ALL_SCORED},
+coded AS (
+  SELECT DISTINCT cnpj, cnpj_basico, uf, capital_social, lead_score, tem_email_valido AND tem_telefone_valido AS reachable,
+    unnest(list_concat([cnae_principal], string_split(coalesce(cnae_secundario, ''), ','))) AS cnae
+  FROM scored
+)
+SELECT c.cnae, count(*) AS sites, count(DISTINCT cnpj_basico) AS companies, count(DISTINCT uf) AS states,
+  any_value(t.capital_total) AS capital_total, avg(lead_score) AS score_mean, count(*) FILTER (reachable AND lead_score >= 60) AS contactable
+FROM coded c JOIN (
+  SELECT cnae, sum(capital) AS capital_total FROM (SELECT cnae, max(capital_social) AS capital FROM coded GROUP BY cnae, cnpj_basico) GROUP BY cnae
+) t ON c.cnae = t.cnae
+WHERE c.cnae <> '' GROUP BY c.cnae"""

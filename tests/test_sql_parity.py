@@ -15,6 +15,7 @@ CORE = (
     "segment_membership", "contact_list", "email_list", "corporate_groups",
     "corporate_group_labels", "capital_percentile_by_state", "state_ranking", "facet_counts",
     "shared_partner_pairs", "shared_partner_classes", "controlling_companies", "lead_contact_reach", "partner_roster",
+    "compare_blacklist_settings", "monthly_lead_movement", "lead_data_problems", "sector_overview",
 )
 
 
