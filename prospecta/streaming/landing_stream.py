@@ -2,10 +2,10 @@
 
 The landing listing is read as a stream of arriving files (oldest modification time
 first). Every micro-batch lands its selected archives of every month folder through the
-same decode/parse/write path as the monthly ingestion, so each archive's rows replace
-exactly its own partitions, and appends its per-archive ledger rows under the batch id.
-Replaying a batch rewrites the same partitions and the same ledger folder, so every file
-counts once, also across restarts from the stream checkpoint.
+same decode/parse/write path as the monthly ingestion and writes its per-archive ledger rows
+under the batch id. Replaying a batch replaces them, and of a path that arrives again the
+newest batch counts, so every file counts once, also across restarts from the stream
+checkpoint.
 """
 
 from __future__ import annotations
@@ -21,9 +21,15 @@ STREAM_LEDGER = "_stream_ledger"
 SUMMARY_COLUMNS = ("archive_group", "competencia", "archives", "rows_written", "rows_dropped", "nul_bytes")
 
 
+def newest_of_each_path(archives: DataFrame) -> DataFrame:
+    """Of files that a batch lists more than once, those with the latest modification time."""
+    latest = archives.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+    return archives.join(latest, ["path", "modification_time"], "left_semi")
+
+
 def land_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
-    archives = landing.selected_archives(batch)
+    archives = newest_of_each_path(landing.selected_archives(batch))
     if archives.select("path").limit(1).count() == 0:
         return
     ledger = ingest.land_archives(spark, archives, out)
@@ -45,11 +51,22 @@ def run_landing_stream(stream: DataFrame, out: str, trigger_once: bool = True):
     return query
 
 
+def current_archives(spark: SparkSession, out: str) -> DataFrame:
+    """The newest ledger row of every path that has arrived."""
+    ledger = spark.read.parquet(f"{out}/{STREAM_LEDGER}")
+    newest = ledger.groupBy("path").agg(F.max("batch_id").alias("batch_id"))
+    return ledger.join(newest, ["path", "batch_id"], "left_semi")
+
+
+def read_streamed(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """One registry table with the current rows of all months that have arrived."""
+    return ingest.read_archives(spark, out, table, current_archives(spark, out))
+
+
 def stream_summary(spark: SparkSession, out: str) -> DataFrame:
     """One row per (archive_group, competencia) over every file landed so far."""
-    ledger = spark.read.parquet(f"{out}/{STREAM_LEDGER}")
     return (
-        ledger.dropDuplicates(["path"])
+        current_archives(spark, out)
         .groupBy("archive_group", "competencia")
         .agg(
             F.count(F.lit(1)).alias("archives"),

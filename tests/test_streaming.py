@@ -13,6 +13,7 @@ from prospecta.plans import ingest
 from prospecta.schemas import SITE_KEY
 from prospecta.sources import landing
 from prospecta.streaming import landing_stream, site_state
+from tests.test_ingest import company_record, listing, make_zip
 
 
 def write_arrivals(frames, folder: str) -> None:
@@ -126,3 +127,16 @@ def test_landing_stream_counts_every_file_once(spark, small, scratch_dir):
     assert {k: (v["rows_written"], v["rows_dropped"]) for k, v in got.items()} == expected
     counts = {(r["archive_group"], r["month"]): r["count"] for r in archives.groupBy("archive_group", "month").count().collect()}
     assert {k: v["archives"] for k, v in got.items()} == counts
+
+
+def test_a_path_that_arrives_again_counts_as_its_newest_file(spark, scratch_dir):
+    path, out = "file:/landing/registry/2026-01/Empresas0.zip", os.path.join(scratch_dir, "tables")
+    archive = lambda *keys: make_zip({"E.CSV": b"\n".join(company_record(k) for k in keys)})
+    for batch, keys in enumerate((["1", "2", "3"], ["2"])):
+        landing_stream.land_batch(listing(spark, {path: archive(*keys)}), batch, out)
+    landing_stream.land_batch(listing(spark, {path.replace("-01", "-02"): archive("9")}), 2, out)
+    rows = {(r["competencia"], r["archives"], r["rows_written"]) for r in landing_stream.stream_summary(spark, out).collect()}
+    assert rows == {("2026-01", 1, 1), ("2026-02", 1, 1)}
+    assert {(r["competencia"], r["cnpj_basico"]) for r in landing_stream.read_streamed(spark, out, "companies").collect()} == {
+        ("2026-01", "2"), ("2026-02", "9"),
+    }
