@@ -32,12 +32,11 @@ def with_position(
     columns should have few distinct values (segments, not companies); the offsets
     table holds one row per (range partition, group) and is broadcast.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_last() for c in partition_by] + list(order)
+    # Without a number of partitions, Spark merges small ones before they are numbered.
     numbered = (
-        df.repartitionByRange(n, *keys)
+        df.repartitionByRange(*([partitions] if partitions else []), *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_RID, F.monotonically_increasing_id())
@@ -94,13 +93,11 @@ def with_running_sum(
     is spread over many tasks. Each task sums its own rows; the totals of the earlier
     partitions of the same group come from a tiny broadcast table. ``order`` must be total.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     groups = list(partition_by)
     keys = [F.col(c).asc_nulls_last() for c in groups] + list(order)
     ranged = (
-        df.repartitionByRange(n, *keys)
+        df.repartitionByRange(*([partitions] if partitions else []), *keys)
         .withColumn(_PID, F.spark_partition_id())
         .checkpoint(eager=True)
     )

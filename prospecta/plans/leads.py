@@ -14,12 +14,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta import config
+from prospecta import config, sinks
 from prospecta.operators import (
     changes, contact_reach, contacts, data_problems, enrich, extract, features, groups, ownership, reports, sectors,
     segments, shared_partners,
 )
 from prospecta.operators.ordering import by_score, top_k
+from prospecta.session import scratch_path
+from prospecta.sources import extracts
 from prospecta.sources.registry import Snapshot, latest_month, read_snapshot, read_table
 
 
@@ -80,6 +82,26 @@ class LeadRun:
         segment read it."""
         return self.leads_plan.checkpoint(eager=True)
 
+    @cached_property
+    def grouped(self) -> DataFrame:
+        """Scored rows with the name and size of their corporate group, without the other
+        company values and the percentile of the whole lead table."""
+        per_company = groups.company_groups(self.groups, self.group_labels)
+        return groups.with_groups(enrich.scored_leads(self.shared_extract, self.cfg), per_company)
+
+    def store(self, out: str) -> DataFrame:
+        """Write the sector extract and its partners as CSV and, from these files, the lead
+        table as Parquet, each replacing an earlier one in ``out``; returns the lead table.
+
+        The extracts take the place of checkpoints, so nothing is computed twice for them.
+        """
+        sinks.write_csv(self.extract, f"{out}/extract")
+        sinks.write_csv(self.sector_partners, f"{out}/partners")
+        self.shared_extract = extracts.read_extract(self.spark, f"{out}/extract")
+        self.shared_partners = extracts.read_sector_partners(self.spark, f"{out}/partners")
+        sinks.write_leads(self.leads_plan, f"{out}/leads")
+        return extracts.read_leads(self.spark, f"{out}/leads")
+
     @cached_property
     def incidence(self) -> DataFrame:
         return groups.partner_incidence(self.sector_partners, self.extract)
@@ -194,9 +216,10 @@ def company_rollup(spark, root) -> DataFrame:
     return features.company_rollup(LeadRun(spark, root).extract)
 
 
-def qualify_leads(spark, root, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """The enriched lead table (45 columns), blacklisted leads included."""
-    return LeadRun(spark, root, config.LeadConfig(as_of=as_of)).leads_plan
+def qualify_leads(spark, root, as_of=config.DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """The enriched lead table (45 columns), blacklisted leads included, as stored in ``out``
+    with the extracts that it was made from (default: a new folder under the checkpoint folder)."""
+    return LeadRun(spark, root, config.LeadConfig(as_of=as_of)).store(out or scratch_path(spark, "leads"))
 
 
 # -- groups ---------------------------------------------------------------------------
@@ -265,7 +288,8 @@ def group_siblings(spark, root, cnpj: str | None = None) -> DataFrame:
 
     Without ``cnpj`` the best-scored lead that belongs to a group is used.
     """
-    leads = LeadRun(spark, root).leads
+    columns = ["cnpj", "razao_social", "uf", "capital_social", "lead_score", "nome_grupo_economico"]
+    leads = LeadRun(spark, root).grouped.select(*columns).checkpoint()
     if cnpj is None:
         first = top_k(leads.filter(F.col("nome_grupo_economico").isNotNull()), by_score(), 1).first()
         cnpj = first["cnpj"] if first else ""
@@ -417,8 +441,13 @@ def partner_profile_links(spark, root) -> DataFrame:
 
 
 def rank_leads(spark, root, by: str = "lead_score") -> DataFrame:
-    """Every lead ranked by one measure of the enriched table."""
-    return reports.rank_leads(LeadRun(spark, root).leads, by)
+    """Every lead ranked by one measure of the enriched table. Only the number of sites
+    needs a shuffle before the ranking, and none needs the corporate groups."""
+    run = LeadRun(spark, root)
+    leads = run.scored
+    if by not in leads.columns:
+        leads = leads.select("cnpj").join(features.company_footprint(run.extract).drop("cnpj_basico"), "cnpj")
+    return reports.rank_leads(leads, by)
 
 
 def leads_page(spark, root, page: int = 1, size: int = 100) -> DataFrame:
@@ -434,7 +463,7 @@ def lead_detail(spark, root, cnpj: str | None = None) -> DataFrame:
     if cnpj is None:
         first = shortlist.filter(F.col("position") == 1).first()
         cnpj = first["cnpj"] if first else ""
-    return reports.lead_detail(run.leads_plan, shortlist, cnpj)
+    return reports.lead_detail(run.grouped, shortlist, cnpj)
 
 
 def select_leads_by_key(spark, root, keys: Iterable[str] | DataFrame | None = None) -> DataFrame:

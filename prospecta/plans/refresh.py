@@ -1,5 +1,4 @@
-"""The monthly refresh: ingest the newest month, rebuild its leads, groups and segment
-outputs, and report the month's headline counts.
+"""Rebuilding the leads of a month, or of every month, from the archives in the landing folder.
 
 Outputs live under ``<out>/outputs/competencia=<month>/``; only that month's folder is
 rewritten, so other months are neither read nor changed. A rerun skips landed archives
@@ -8,6 +7,8 @@ rewritten, so other months are neither read nor changed. A rerun skips landed ar
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,45 +17,38 @@ from prospecta.operators import reports, segments
 from prospecta.plans import ingest
 from prospecta.plans.leads import LeadRun
 from prospecta.session import scratch_path
-from prospecta.sources import extracts
+from prospecta.sources import landing
 from prospecta.sources.registry import snapshot
 
 SUMMARY_COLUMNS = ("competencia", "leads", "partners", "qualified", "blacklisted", "groups")
+HISTORY = "history"
+CALENDAR_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
 
-def refresh(spark: SparkSession, files: DataFrame, out: str, cfg: config.LeadConfig | None = None) -> DataFrame:
-    """Run the whole month under ``out`` and return its one-row summary."""
-    cfg = cfg or config.LeadConfig()
-    month, _ = ingest.ingest_month(spark, files, out)
-    snap = snapshot(
-        ingest.read_landed(spark, out, "establishments", month),
-        ingest.read_landed(spark, out, "companies", month),
-        ingest.read_landed(spark, out, "partners", month),
-        month,
-    )
-    run = LeadRun(spark, None, cfg, snap=snap)
-    target = f"{out}/outputs/competencia={month}"
-    sinks.write_csv(run.extract, f"{target}/extract")
-    sinks.write_csv(run.sector_partners, f"{target}/partners")
-    sinks.write_leads(run.leads, f"{target}/leads")
-    stored = spark.read.parquet(f"{target}/leads")
-    display = list(reports.REPORT_PRESET) + ["motivo_exclusao"]
-    members = segments.segment_membership(stored, cfg.blacklist, display)
-    sinks.write_segments(members, display, segments.SEGMENT_NAMES, f"{target}/segments")
-    groups = run.group_labels.count()
+def month_leads(spark: SparkSession, out: str, month: str, cfg: config.LeadConfig) -> tuple[DataFrame, DataFrame]:
+    """Store the extracts and leads of a landed month; returns the leads and a row of counts."""
+    tables = [ingest.read_landed(spark, out, table, month) for table in ("establishments", "companies", "partners")]
+    run = LeadRun(spark, None, cfg, snap=snapshot(*tables, month))
+    leads = run.store(f"{out}/outputs/competencia={month}")
     blacklisted = segments.is_blacklisted(cfg.blacklist)
-    return stored.agg(
+    partners, groups = run.shared_partners.count(), run.group_labels.count()
+    counts = leads.agg(
         F.count(F.lit(1)).alias("leads"),
         F.count_if(~blacklisted).alias("qualified"),
         F.count_if(blacklisted).alias("blacklisted"),
-    ).select(
-        F.lit(month).alias("competencia"),
-        F.col("leads").cast("long"),
-        F.lit(extracts.read_sector_partners(spark, f"{target}/partners").count()).cast("long").alias("partners"),
-        F.col("qualified").cast("long"),
-        F.col("blacklisted").cast("long"),
-        F.lit(groups).cast("long").alias("groups"),
-    )
+    ).withColumns({"competencia": F.lit(month), "partners": F.lit(partners).cast("long"), "groups": F.lit(groups).cast("long")})
+    return leads, counts.select(*SUMMARY_COLUMNS)
+
+
+def refresh(spark: SparkSession, files: DataFrame, out: str, cfg: config.LeadConfig | None = None) -> DataFrame:
+    """Run the whole newest month under ``out``, segments included, and return its one-row summary."""
+    cfg = cfg or config.LeadConfig()
+    month, _ = ingest.ingest_month(spark, files, out)
+    leads, counts = month_leads(spark, out, month, cfg)
+    display = list(reports.REPORT_PRESET) + ["motivo_exclusao"]
+    members = segments.segment_membership(leads, cfg.blacklist, display)
+    sinks.write_segments(members, display, segments.SEGMENT_NAMES, f"{out}/outputs/competencia={month}/segments")
+    return counts
 
 
 def monthly_refresh(spark: SparkSession, root: str, out: str | None = None,
@@ -63,3 +57,42 @@ def monthly_refresh(spark: SparkSession, root: str, out: str | None = None,
     (default: a new folder under the checkpoint folder)."""
     out = out or scratch_path(spark, "refresh")
     return refresh(spark, ingest.read_landing(spark, root), out, config.LeadConfig(as_of=as_of))
+
+
+def months_listed(files: DataFrame) -> dict[str, str]:
+    """Every calendar month with a selected archive, and a checksum of what is listed for it."""
+    listed = landing.selected_archives(files.drop("content")).filter(F.col("month").rlike(CALENDAR_MONTH))
+    archive = F.to_json(F.struct("path", "length", "modification_time"))
+    state = listed.groupBy("month").agg(F.sha2(F.to_json(F.sort_array(F.collect_list(archive))), 256).alias("state"))
+    return {r["month"]: r["state"] for r in state.orderBy("month").collect()}
+
+
+def backfill(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
+    """Land and rebuild every month of the listing, each from its own rows alone and as of the
+    first day of the month after it; returns one row of counts per month.
+
+    Months are finished one after the other, so a run that was stopped goes on where it was,
+    and only months whose archives have changed since are built again.
+    """
+    months = months_listed(files)
+    if not months:
+        raise ValueError("the landing folder holds no registry archive in a month folder")
+    for month, state in months.items():
+        folder = f"{out}/{HISTORY}/competencia={month}"
+        done = ingest.read_if_there(spark, folder)
+        if done is not None and done.first()["state"] == state:
+            continue
+        ingest.ingest_month(spark, files, out, month)
+        as_of = (dt.date.fromisoformat(f"{month}-01") + dt.timedelta(days=31)).replace(day=1)
+        _, counts = month_leads(spark, out, month, config.LeadConfig(as_of=as_of))
+        counts.drop("competencia").withColumn("state", F.lit(state)).coalesce(1).write.mode("overwrite").parquet(folder)
+    columns = "competencia string, " + ", ".join(f"{c} long" for c in SUMMARY_COLUMNS[1:])
+    rows = spark.read.schema(columns).parquet(f"{out}/{HISTORY}")
+    return rows.filter(F.col("competencia").isin(list(months))).select(*SUMMARY_COLUMNS)
+
+
+def backfill_registry_months(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The history of leads, partners and groups over every month of
+    ``<root>/landing_files.parquet``, built in ``out`` (default: a new folder under the
+    checkpoint folder)."""
+    return backfill(spark, ingest.read_landing(spark, root), out or scratch_path(spark, "backfill"))

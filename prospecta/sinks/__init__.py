@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Header CSV, comma separated, '"' quoted and escaped, UTF-8."""
+    """Header CSV, comma separated, '"' quoted and escaped, UTF-8; blanks around values stay."""
     (
         df.write.mode(mode)
         .option("header", True)
@@ -16,6 +16,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -6,6 +6,7 @@ import os
 
 from prospecta.plans import ingest, refresh
 from prospecta.operators import segments
+from tests.test_ingest import company_record, listing, make_zip
 
 
 def snapshot_of(spark, folder: str):
@@ -28,3 +29,50 @@ def test_refresh_is_repeatable(spark, small, scratch_dir):
     for name in segments.SEGMENT_NAMES:
         assert os.path.isdir(os.path.join(target, "segments", f"segment={name}"))
     assert sorted(os.listdir(os.path.join(scratch_dir, "outputs"))) == [f"competencia={month}"]
+
+
+def site_record(key: str) -> bytes:
+    values = [key, "0001", "00", "1", "", "02", "", "", "", "", "20200101", "4110700", *[""] * 9, "11", "33334444", *[""] * 7]
+    return ";".join(f'"{v}"' for v in values).encode()
+
+
+def partner_record(key: str, document: str) -> bytes:
+    return f'"{key}";"2";"ANA";"{document}";"49";"20200101";;;;"00";"5"'.encode()
+
+
+def month_archives(month: str, keys, partners=True, companies=True) -> dict[str, bytes]:
+    """Made-up archives: sites of the given companies, which all have the same partner."""
+    at = f"file:/landing/registry/{month}"
+    files = {f"{at}/Estabelecimentos0.zip": make_zip({"S": b"\n".join(map(site_record, keys))})}
+    if companies:
+        files[f"{at}/Empresas0.zip"] = make_zip({"C": b"\n".join(map(company_record, keys))})
+    if partners:
+        files[f"{at}/Socios0.zip"] = make_zip({"P": b"\n".join(partner_record(k, "***123456**") for k in keys)})
+    return files
+
+
+def test_backfill_builds_every_month_alone_and_goes_on_after_a_stop(spark, scratch_dir, monkeypatch):
+    files = month_archives("2025-11", ["00000001", "00000002"]) | month_archives("2025-12", ["00000002"], partners=False)
+    files |= month_archives("2025-13", ["00000009"]) | month_archives("2026-01", ["00000003", "00000004"], companies=False)
+    history = lambda files, out=scratch_dir: {tuple(r) for r in refresh.backfill(spark, listing(spark, files), out).collect()}
+    first = {("2025-11", 2, 2, 0, 2, 1), ("2025-12", 1, 0, 0, 1, 0), ("2026-01", 0, 2, 0, 0, 0)}
+    assert history(files) == first
+
+    built = []
+    month_leads = refresh.month_leads
+    monkeypatch.setattr(refresh, "month_leads", lambda spark, out, month, cfg: built.append((month, cfg.as_of.isoformat())) or month_leads(spark, out, month, cfg))
+    assert history(files) == first and built == []
+    # One more month, and an archive published again: the others stay as they are.
+    files |= month_archives("2026-02", ["00000005"]) | month_archives("2025-12", ["00000002", "00000006"], partners=False)
+    assert history(files) == first - {("2025-12", 1, 0, 0, 1, 0)} | {("2025-12", 2, 0, 0, 2, 0), ("2026-02", 1, 1, 0, 1, 0)}
+    assert built == [("2025-12", "2026-01-01"), ("2026-02", "2026-03-01")]
+    stored = spark.read.parquet(os.path.join(scratch_dir, "outputs", "competencia=2025-11", "leads"))
+    assert sorted(r["cnpj_basico"] for r in stored.collect()) == ["00000001", "00000002"]
+
+
+def test_backfill_equals_the_refresh_of_its_newest_month(spark, tiny, scratch_dir):
+    rows = {r["competencia"]: r for r in refresh.backfill_registry_months(spark, tiny).collect()}
+    newest = refresh.monthly_refresh(spark, tiny, scratch_dir).first()
+    # Ages are taken on another day, which can change who is too young but not the counts of rows.
+    assert [rows[newest["competencia"]][c] for c in ("leads", "partners", "groups")] == [newest[c] for c in ("leads", "partners", "groups")]
+    assert all(r["qualified"] + r["blacklisted"] == r["leads"] for r in rows.values())

@@ -21,7 +21,7 @@ def test_extract_csv_round_trip_keeps_text_and_empty_values(spark, scratch_dir):
     # Made-up rows with leading zeros, quotes, separators, line breaks and empty text.
     df = extract_rows(spark, [
         lead("00000001", razao_social='ALFA "X", LTDA', capital_social=1500.5, cep="01001000",
-             telefone1="0800", complemento="SALA 1\nBLOCO 2", email=""),
+             telefone1="0800", complemento="SALA 1\nBLOCO 2", email="", bairro=" blank \t"),
         lead("00000002", razao_social=None, capital_social=None, uf="SP"),
     ])
     path = os.path.join(scratch_dir, "extract")
