@@ -49,6 +49,13 @@ def _first_per_phone(rows: DataFrame) -> DataFrame:
     return phoneless.unionByName(kept)
 
 
+def first_in_view(rows: DataFrame, value: str) -> DataFrame:
+    """Of the rows of each view with the same ``value``, not '', the first by position."""
+    given = rows.filter(F.col(value) != F.lit(""))
+    first = given.groupBy("view", value).agg(F.min("position").alias("position")).drop(value)
+    return given.join(first, ["view", "position"], "left_semi")
+
+
 def phone_view_order():
     """Phone rows first, then phoneless rows; each by score descending, cnpj ascending."""
     return [(F.col("telefone") == F.lit("")).asc()] + by_score()

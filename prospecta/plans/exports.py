@@ -4,10 +4,13 @@ and mailing files. Each writes in view order; range partitioning keeps files ord
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prospecta import sinks
-from prospecta.operators import contacts, reports
-from prospecta.plans.leads import LeadRun
+from prospecta.operators import contacts, reports, views
+from prospecta.plans.leads import LeadRun, qualify_leads
+from prospecta.session import scratch_path
+from prospecta.sources.extracts import read_leads
 
 
 def export_slice_table(run: LeadRun, n: int | None = 100, dedup: bool = True) -> DataFrame:
@@ -52,3 +55,49 @@ def write_email_list(spark: SparkSession, root: str, path: str) -> None:
 def exported_count(spark: SparkSession, path: str) -> int:
     """Rows of an exported header CSV; quoted line breaks stay inside their row."""
     return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+
+
+#: What some views show before the columns of the list preset.
+LEADING_COLUMNS = {"grupos": ["nome_grupo_economico", "qtd_empresas_grupo"], "lista_negra": ["motivo_exclusao"]}
+
+
+def write_views(members: DataFrame, leads: DataFrame, folder: str) -> None:
+    """Files of all views under ``folder``, in view order: ``leads`` (a header CSV for each view
+    with the list preset), ``contacts``, ``phones`` and ``emails``, each in a ``view=<name>``
+    folder. ``members`` are the rows of :func:`~prospecta.operators.views.lead_views`.
+    """
+    rows = members.select("view", "position", "cnpj", "motivo_exclusao").join(leads.drop("motivo_exclusao"), "cnpj")
+
+    def ordered(view_rows: DataFrame) -> DataFrame:
+        return view_rows.repartitionByRange("view", "position").sortWithinPartitions("view", "position")
+
+    plain = ~F.col("view").isin(list(LEADING_COLUMNS))
+    lists = [(plain, [])] + [(F.col("view") == name, columns) for name, columns in LEADING_COLUMNS.items()]
+    for chosen, columns in lists:
+        shown = reports.display_columns(rows, "list", columns).columns
+        sinks.write_csv(ordered(rows.filter(chosen)).select("view", *shown), f"{folder}/leads", "append", ["view"])
+    contact_rows = contacts.with_contact_phone(rows).withColumn("email", F.coalesce("email", F.lit("")))
+    once = contacts.first_in_view(contact_rows, "telefone").unionByName(contact_rows.filter(F.col("telefone") == ""))
+    listed = once.repartitionByRange("view", F.col("telefone") == "", "position").sortWithinPartitions("view", F.col("telefone") == "", "position")
+    sinks.write_csv(listed.select("view", *contacts.CONTACT_COLUMNS), f"{folder}/contacts", "append", ["view"])
+    phones = ordered(contacts.first_in_view(contact_rows, "telefone")).select("view", "telefone")
+    phones.write.partitionBy("view").text(f"{folder}/phones")
+    valid = rows.filter("tem_email_valido").select("view", "position", "email")
+    ordered(contacts.first_in_view(valid, "email")).select("view", "email").write.partitionBy("view").text(f"{folder}/emails")
+
+
+def export_lead_views(
+    spark: SparkSession, root: str, name: str = "", cnpj: str = "", n: int | None = None, dedup: bool = True,
+    stored: str | None = None, out: str | None = None,
+) -> DataFrame:
+    """Export every sales view of the leads that match the search terms; returns their rows.
+
+    The leads are read from the table in ``stored``; without it, the lead table of ``root`` is
+    built and stored first. Files go to ``out`` (default: a new folder under the checkpoint
+    folder).
+    """
+    leads = read_leads(spark, stored) if stored else qualify_leads(spark, root)
+    found = leads.filter(reports.matches_search(name, cnpj))
+    members = views.lead_views(found, n, dedup).checkpoint()
+    write_views(members, found, out or scratch_path(spark, "views"))
+    return members

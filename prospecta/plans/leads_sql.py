@@ -670,3 +670,25 @@ FROM coded c JOIN (
   SELECT cnae, sum(capital) AS capital_total FROM (SELECT cnae, max(capital_social) AS capital FROM coded GROUP BY cnae, cnpj_basico) GROUP BY cnae
 ) t ON c.cnae = t.cnae
 WHERE c.cnae <> '' GROUP BY c.cnae"""
+
+_RANKED = "SELECT {view} AS view, *, row_number() OVER (PARTITION BY {view} ORDER BY {order}, cnpj) AS place FROM leads WHERE {rule}"
+_VIEWS = (
+    ("'recem'", "capital_social DESC", "idade_anos < 1 AND capital_social > 500000"),
+    ("'grandes'", "capital_social DESC", "capital_social > 1e7 AND idade_anos > 10 AND matriz_filial = 'MATRIZ'"),
+    ("'contataveis'", "lead_score DESC", "lead_score >= 60 AND tem_email_valido AND tem_telefone_valido"),
+    ("'grupos'", "qtd_empresas_grupo DESC, nome_grupo_economico, lead_score DESC", "qtd_empresas_grupo >= 2"),
+    ("'uf_' || lower(uf)", "lead_score DESC", "is_qualified AND uf IN ('SP', 'RJ', 'MG', 'PR', 'SC')"),
+    ("'base'", "lead_score DESC", "is_qualified"), ("'lista_negra'", "lead_score DESC", "NOT is_qualified"),
+)
+
+EXPORT_LEAD_VIEWS_SQL = f"""WITH {_GROUPS},
+placed AS (
+  SELECT * FROM ({_RANKED.format(view="'top_100'", order="lead_score DESC", rule="true")}) WHERE place <= 100
+  UNION ALL {" UNION ALL ".join(_RANKED.format(view=v, order=o, rule=r) for v, o, r in _VIEWS)}
+),
+called AS (SELECT *, {_PHONE} AS telefone FROM placed),
+kept AS (SELECT * FROM called QUALIFY telefone = '' OR row_number() OVER (PARTITION BY view, telefone ORDER BY place) = 1)
+SELECT view, cnpj, row_number() OVER (PARTITION BY view ORDER BY telefone = '', place) AS position, telefone, lead_score,
+  CASE WHEN view = 'lista_negra' THEN concat_ws(' | ', CASE WHEN {_R1} THEN 'capital<50k' END,
+    CASE WHEN {_R2} THEN 'nova+capital<500k' END, CASE WHEN {_R3} THEN 'sem contato' END) END AS motivo_exclusao
+FROM kept"""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
     """Header CSV, comma separated, '"' quoted and escaped, UTF-8; blanks around values stay."""
     (
         df.write.mode(mode)
+        .partitionBy(*partition_by)
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from prospecta.plans import leads, leads_sql
+from prospecta.plans import exports, leads, leads_sql
 from tests.frames import diff, duckdb_rows
 
 JOBS = sorted(n[: -len("_SQL")].lower() for n in dir(leads_sql) if n.endswith("_SQL"))
@@ -16,11 +16,13 @@ CORE = (
     "corporate_group_labels", "capital_percentile_by_state", "state_ranking", "facet_counts",
     "shared_partner_pairs", "shared_partner_classes", "controlling_companies", "lead_contact_reach", "partner_roster",
     "compare_blacklist_settings", "monthly_lead_movement", "lead_data_problems", "sector_overview",
+    "export_lead_views",
 )
 
 
 def check(spark, folder: str, name: str) -> None:
-    df = getattr(leads, name)(spark, folder)
+    df = getattr(leads, name, None) or getattr(exports, name)
+    df = df(spark, folder)
     cols, rows = duckdb_rows(getattr(leads_sql, name.upper() + "_SQL"), folder)
     assert df.columns == cols
     report = diff([tuple(r) for r in df.collect()], rows)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from prospecta import config, sinks
-from prospecta.operators import segments
+from prospecta.operators import contacts, reports, segments, views
 from prospecta.plans import exports, stored_leads
 from prospecta.plans.leads import LeadRun
 from prospecta.sources import extracts
@@ -89,3 +89,36 @@ def test_large_segment_is_written_by_several_tasks_in_order(spark, stored, scrat
     assert len(files) > 1
     positions = [r["position"] for f in files for r in spark.read.parquet(os.path.join(folder, f)).collect()]
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_all_views_are_exported_from_the_stored_table_alone(spark, stored, scratch_dir):
+    path, leads = stored
+    out = os.path.join(scratch_dir, "views")
+    # The folder of the raw tables does not exist, so nothing can be read from it.
+    rows = exports.export_lead_views(spark, "/nowhere", name="a", n=40, stored=path, out=out).collect()
+    found = leads.filter(reports.matches_search("a", "")).checkpoint()
+    by_view = {name: sorted((r for r in rows if r["view"] == name), key=lambda r: r["position"]) for name in views.VIEW_NAMES}
+    assert all([r["position"] for r in view] == list(range(1, len(view) + 1)) for view in by_view.values())
+
+    # Each view equals the list of the same purpose, cut to 40 leads and then to one for each phone.
+    single = {
+        "recem": segments.newly_founded(found), "grandes": segments.large_established(found), "contataveis": segments.contactable(found),
+        "grupos": segments.group_members(found, 2), "uf_sp": segments.state_leads(found, "SP"), "base": segments.qualified(found),
+        "top_100": segments.top_leads(found), "lista_negra": segments.blacklist(found, "explore"),
+    }
+    phones = {r["cnpj"]: r["telefone"] for r in contacts.contact_phone(found).collect()}
+    for name, view in single.items():
+        order = [r["cnpj"] for r in view.orderBy("position").limit(40).collect()]
+        first = {phones[c]: c for c in reversed(order)}
+        expected = [c for c in order if phones[c] and first[phones[c]] == c] + [c for c in order if not phones[c]]
+        assert [r["cnpj"] for r in by_view[name]] == expected, name
+        listed = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{out}/leads/view={name}") if expected else None
+        if listed:
+            assert sorted(r["cnpj"] for r in listed.collect()) == sorted(expected)
+            leading = exports.LEADING_COLUMNS.get(name, [])
+            assert listed.columns[: len(leading)] == leading and len(listed.columns) == 15 + len(set(leading) - set(reports.LIST_PRESET))
+            called = [r["value"] for r in spark.read.text(f"{out}/phones/view={name}").collect()]
+            assert sorted(called) == sorted(phones[c] for c in expected if phones[c])
+            assert spark.read.option("header", True).option("multiLine", True).csv(f"{out}/contacts/view={name}").count() == len(expected)
+    mails = [r["value"] for r in spark.read.text(f"{out}/emails/view=contataveis").collect()]
+    assert mails and len(mails) == len(set(mails)) and all("@" in m for m in mails)
