@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ LONG_SPACE = 100_000
 _SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _LONG_SPACE = re.compile(rf"({_SPACE}{{{LONG_SPACE},}}(?={_SPACE}|\Z))")
 BYTE_LEVEL, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 STRETCH_BYTES = 1024
 
 
@@ -189,7 +190,7 @@ def pair_of(code: np.ndarray, second: Ranks | Pieces) -> tuple[np.ndarray, np.nd
 
 def _batches(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with texts of bounded size in all, or with one text."""
-    sizes = np.cumsum([len(text) if text else 0 for text in rows["text"].cast(pa.binary()).to_pylist()])
+    sizes = np.cumsum(pc.binary_length(rows["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(sizes):
         before = sizes[start - 1] if start else 0

@@ -1,6 +1,7 @@
 """Token files: round trips against the tokenizer, and lookups against a plain array."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -53,3 +54,14 @@ def test_documents_come_back_in_order(spark, scratch_dir, monkeypatch, most):
 def test_empty_table(spark, scratch_dir):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     assert token_files.document_token_files(spark, scratch_dir, TOKENIZER).count() == 0
+
+
+def test_parts_of_words_get_the_ids_of_the_tokenizer():
+    own = encoder(TOKENIZER)
+    assert own._merge is not None
+    random.seed(4)
+    letters = ["etaoinshrdlu", "abcdefghijklmnopqrstuvwxyz", "aeiouàéèçüößñ", "!#$%&()*+,./:;=?@^_~-"]
+    words = {"".join(random.choices(letters[k % 4], k=random.randrange(1, 25))) for k in range(20_000)}
+    for word in words:
+        expected = own._tokenizer.encode(word, add_special_tokens=False).ids
+        assert next(own.encode([word.encode()])).tolist() == expected, word
