@@ -178,9 +178,9 @@ def approx_capital_percentile(
         )
     )
     capital = F.col("capital_social")
-    below = F.size(F.filter(F.col("cuts"), lambda x: x < capital))
-    at_or_below = F.size(F.filter(F.col("cuts"), lambda x: x <= capital))
-    estimate = (below + at_or_below) / F.lit(2.0 * steps) + F.lit(0.5) / F.col("size")
+    # One pass over the cut points: one below the capital counts twice, an equal one once.
+    count = lambda n, cut: n + F.when(cut < capital, 2).when(cut == capital, 1).otherwise(0)
+    estimate = F.aggregate("cuts", F.lit(0), count) / F.lit(2.0 * steps) + F.lit(0.5) / F.col("size")
     return (
         leads.join(sketch, by, "left")
         .withColumn(
