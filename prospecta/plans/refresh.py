@@ -45,8 +45,10 @@ def refresh(spark: SparkSession, files: DataFrame, out: str, cfg: config.LeadCon
     cfg = cfg or config.LeadConfig()
     month, _ = ingest.ingest_month(spark, files, out)
     leads, counts = month_leads(spark, out, month, cfg)
-    display = list(reports.REPORT_PRESET) + ["motivo_exclusao"]
-    members = segments.segment_membership(leads, cfg.blacklist, display)
+    # Only keys and sort values are sorted and numbered; the columns to show join them last.
+    places = segments.segment_membership(leads, cfg.blacklist, ["cnpj", "motivo_exclusao"])
+    members = places.join(leads.select(*reports.REPORT_PRESET), "cnpj")
+    display = [*reports.REPORT_PRESET, "motivo_exclusao"]
     sinks.write_segments(members, display, segments.SEGMENT_NAMES, f"{out}/outputs/competencia={month}/segments")
     return counts
 

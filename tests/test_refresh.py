@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from prospecta.plans import ingest, refresh
-from prospecta.operators import segments
+from prospecta.operators import reports, segments
 from tests.test_ingest import company_record, listing, make_zip
 
 
@@ -28,6 +28,9 @@ def test_refresh_is_repeatable(spark, small, scratch_dir):
     assert row["leads"] == row["qualified"] + row["blacklisted"] == len(leads_before)
     for name in segments.SEGMENT_NAMES:
         assert os.path.isdir(os.path.join(target, "segments", f"segment={name}"))
+    written = spark.read.parquet(os.path.join(target, "segments"))
+    assert written.count() == segments.segment_membership(spark.read.parquet(os.path.join(target, "leads"))).count()
+    assert set(written.columns) == {*reports.REPORT_PRESET, "motivo_exclusao", "segment", "position"}
     assert sorted(os.listdir(os.path.join(scratch_dir, "outputs"))) == [f"competencia={month}"]
 
 
