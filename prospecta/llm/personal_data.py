@@ -24,6 +24,7 @@ KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_WORD = _LOCAL - {"."}
 _HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -42,9 +43,9 @@ _NUMBER = rf"(?:(?:{'|'.join(NUMBERS)})\b|[0-9]+)"
 _NUMBER_RUN = re.compile(rf"(?:\bplus )?\b{_NUMBER}(?:(?:{_DOT}|[ ,-]{{1,2}}){_NUMBER})+", re.I)
 _NUMBER_PART = re.compile(rf"[0-9]+|{'|'.join(NUMBERS)}|plus|dot|\.", re.I)
 _AT_HOST = re.compile(rf"(?P<at> ?[(\[{{<] ?(?:at|@) ?[)\]}}>] ?| at | ?@ ?)[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)*{_DOT}[A-Za-z]{{2,}}", re.I)
-_NAME = re.compile(rf"[A-Za-z0-9_%+-]+(?:{_DOT}[A-Za-z0-9_%+-]+)*$", re.I)
 _DOTS = re.compile(_DOT, re.I)
-_LONGEST_NAME = 128
+_DOT_BEFORE = re.compile(_DOT + "$", re.I)
+_LONGEST_DOT = len(" ( dot ) ")
 
 
 def _luhn(digits: str) -> bool:
@@ -147,16 +148,24 @@ def _unlike(text: str) -> dict[str, str]:
 
 
 def _spelled_numbers(text: str) -> list[Piece]:
-    """Runs of three or more spelled digits, or four groups with dots spelled between them,
-    as digits without gaps."""
-    pieces = []
+    """Runs of digits, some of them spelled, or four groups with dots spelled between them,
+    as digits without gaps. One or two spelled digits beside a number that is whole without
+    them belong to the sentence, as in "+49 30 1234567 one day"."""
+    pieces, whole = [], None
     for run in _NUMBER_RUN.finditer(text):
         parts = [(m, m[0].lower()) for m in _NUMBER_PART.finditer(text, *run.span())]
         spelled = sum(word in NUMBERS for _, word in parts)
         dots = sum(word in ("dot", ".") for _, word in parts)
-        if spelled < 3 and (dots != 3 or re.fullmatch(r"[0-9.]+", run[0])):
+        if not spelled and (dots != 3 or re.fullmatch(r"[0-9.]+", run[0])):
             continue
-        at = run.start()
+        digits = [k for k, (_, word) in enumerate(parts) if word.isdigit()]
+        if spelled < 3 and digits:
+            if whole is None:
+                whole = {place for start, end, _ in find_plain(text) for place in (start, end)}
+            first, last = digits[0], digits[-1]
+            start = parts[first][0].start()
+            parts = parts[first if whole & {start, start - 1} else 0 : last + 1 if parts[last][0].end() in whole else None]
+        at = parts[0][0].start()
         for m, word in parts:
             if m.start() > at:
                 pieces.append((at, m.start(), ""))
@@ -166,18 +175,34 @@ def _spelled_numbers(text: str) -> list[Piece]:
     return pieces
 
 
+def _name_start(text: str, least: int, end: int) -> int:
+    """Where the name that ends at ``end`` starts: words of a local part with dots between
+    them, plain or disguised. It is ``end`` if there is none."""
+    name = at = end
+    while True:
+        word = at
+        while at > least and text[at - 1] in _WORD:
+            at -= 1
+        if at == word:
+            return name
+        name = at
+        dot = _DOT_BEFORE.search(text[max(least, at - _LONGEST_DOT) : at])
+        if dot is None:
+            return name
+        at -= len(dot[0])
+
+
 def _spelled_addresses(text: str) -> list[Piece]:
     """Addresses whose "@" or dots are spelled or bracketed. A bare "at" is a common word: it
     counts only if a dot is disguised too, or the name before it is no ordinary word."""
     pieces, done = [], 0
     for m in _AT_HOST.finditer(text):
-        name = _NAME.search(text[max(done, m.start() - _LONGEST_NAME) : m.start()])
-        if name is None:
+        start = _name_start(text, done, m.start())
+        if start == m.start():
             continue
-        start = m.start() - len(name[0])
         dots = [d for d in (*_DOTS.finditer(text, start, m.start()), *_DOTS.finditer(text, m.end("at"), m.end()))]
         disguised = any(d[0] != "." for d in dots)
-        if m["at"].lower() == " at " and not disguised and not re.search(r"[0-9._+]", name[0]):
+        if m["at"].lower() == " at " and not disguised and not re.search(r"[0-9._+]", text[start : m.start()]):
             continue
         if m["at"] != "@" or disguised:
             signs = [(*m.span("at"), "@"), *((*d.span(), ".") for d in dots)]

@@ -61,6 +61,10 @@ def test_address_part_with_thousands_of_zeros():
     ("card", "４111 1111 1111 1111"),
     ("phone", "plus four nine three zero one two three four five six"),
     ("phone", "+49 three zero one two three four five six"),
+    ("phone", "+44 20 7946 zero 958"),
+    ("phone", "+44 (20) 7946 oh 95 eight"),
+    ("card", "4111 1111 1111 111 one"),
+    ("email", "jane." * 100 + "doe [at] example [dot] com"),
 ])
 def test_disguised_finds_map_back_to_the_source(kind, hidden):
     for before, after in (("", ""), ("Schöne Grüße: ", " or so."), ("x " * 500, "\nend")):
@@ -77,6 +81,11 @@ def test_ordinary_text_has_no_finds(text):
     assert pii.find_plain(text) + pii.find_disguised(text) == []
 
 
+@pytest.mark.parametrize("text", ["+49 30 1234567 one day", "one 4111 1111 1111 1111", "4111 1111 1111 1111, two of", "192.168.1.1, one of two"])
+def test_number_words_beside_a_whole_number_stay(text):
+    assert set(pii.find_disguised(text)) <= set(pii.find_plain(text)) != set()
+
+
 def test_masking():
     assert pii.mask("mail jane@example.com or call +49 (30) 1234567!") == "mail <email> or call <phone>!"
     assert pii.mask("jane [at] example [dot] com") == "<email>"
