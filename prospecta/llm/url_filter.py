@@ -9,15 +9,16 @@ that the rules decide, so the rules' judgement carries over to hosts that they d
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.llm.tables import stored, table
+from prospecta.operators.joins import same
 
 #: (rule, verdict). A rule is a host, which stands for its subdomains too, and a path start.
 RULES = (
@@ -26,9 +27,8 @@ RULES = (
     ("example.com/de/", "block"),
     ("org/fr/", "allow"),
 )
-LONGEST_WORD = 20
-#: Tokens are counted in so many buckets, which bounds the size of the model.
-BUCKETS = 1 << 18
+#: Words are looked up by so many first letters and compared in full after that.
+HEAD = 20
 _MARKUP = r"(?is)<script.*?</script>|<style.*?</style>|<[^>]*>|&\w+;"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -53,20 +53,22 @@ def fitting_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column) -
 def word_counts(texts: Column, pages: DataFrame) -> DataFrame:
     """(word, n) over the text of all pages, in small letters, markup left out."""
     words = F.regexp_extract_all(F.lower(F.regexp_replace(texts, _MARKUP, " ")), F.lit(r"\p{L}+"), F.lit(0))
-    return pages.select(F.explode(words).alias("word")).filter(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return pages.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def segment(name: str, counts: dict[tuple[int, int], int], total: int) -> list[str]:
     """The most likely words of ``name`` (Viterbi). ``counts`` has the count of each known
     word by (start, length); unknown stretches cost ten times more for each letter."""
+    known = defaultdict(list)
+    for (start, size), n in counts.items():
+        known[start + size].append((start, math.log(n / total)))
+    letter, unknown = math.log(10), math.log(10 / total)
     best: list[tuple[float, int]] = [(0.0, 0)]
+    stretch = (0.0, 0)  # where an unknown stretch that reaches the current end starts best
     for end in range(1, len(name) + 1):
-        options = []
-        for start in range(max(0, end - LONGEST_WORD), end):
-            n = counts.get((start, end - start))
-            odds = math.log(n / total) if n else math.log(10 / total) - (end - start) * math.log(10)
-            options.append((best[start][0] + odds, start))
-        best.append(max(options))
+        stretch = max(stretch, (best[end - 1][0] + (end - 1) * letter, end - 1))
+        options = [(best[start][0] + odds, start) for start, odds in known[end]]
+        best.append(max([*options, (stretch[0] + unknown - end * letter, stretch[1])]))
     words, end = [], len(name)
     while end:
         start = best[end][1]
@@ -80,12 +82,13 @@ def segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
     by a join, so neither the names nor the word list has to fit into memory."""
     total = max(counts.agg(F.sum("n")).first()[0] or 0, 1)
     start = F.explode(F.sequence(F.lit(1), F.length("name")))
-    size = F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1)))
+    size = F.explode(F.sequence(F.lit(1), F.least(F.lit(HEAD), F.length("name") - F.col("start") + 1)))
     parts = names.filter(F.length("name") > 0).withColumn("start", start).withColumn("size", size)
-    parts = parts.withColumn("word", F.substring("name", F.col("start"), F.col("size")))
-    known = parts.join(counts, "word", "left").groupBy("name").agg(
-        F.collect_list(F.when(F.col("n").isNotNull(), F.struct(F.col("start"), F.col("size"), F.col("n")))).alias("known")
-    )
+    parts = parts.select("name", "start", F.substring("name", F.col("start"), F.col("size")).alias("part"))
+    words = counts.select("word", "n", F.substring("word", 1, HEAD).alias("head"))
+    here = (F.col("part") == F.col("head")) & (F.substring("name", F.col("start"), F.length("word")) == F.col("word"))
+    place = F.struct(F.col("start"), F.length("word").alias("size"), F.col("n"))
+    known = parts.join(words, here, "left").groupBy("name").agg(F.collect_list(F.when(F.col("n").isNotNull(), place)).alias("known"))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -95,55 +98,59 @@ def segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
     return known.mapInPandas(split, "name string, words array<string>")
 
 
-def _buckets(words: Column) -> Column:
-    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-
-
-def fit(examples: DataFrame) -> tuple[float, np.ndarray]:
-    """Log-odds of "block": the prior's, and each token bucket's, with add-one smoothing.
-    ``examples`` has ``tokens`` (buckets) and ``verdict``."""
-    prior = {r.verdict: r.n for r in examples.groupBy("verdict").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = examples.select("verdict", F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count_if(F.col("verdict") == "block").alias("block"), F.count_if(F.col("verdict") == "allow").alias("allow")
-    ).collect()
-    seen = {k: np.ones(BUCKETS) for k in ("block", "allow")}
-    for r in rows:
-        seen["block"][r.token] += r.block
-        seen["allow"][r.token] += r.allow
-    used = max(len(rows), 1)
-    totals = {k: v.sum() - BUCKETS + used for k, v in seen.items()}
-    weights = np.log(seen["block"] / totals["block"]) - np.log(seen["allow"] / totals["allow"])
-    weights[(seen["block"] == 1) & (seen["allow"] == 1)] = 0.0
-    return math.log((prior.get("block", 0) + 1) / (prior.get("allow", 0) + 1)), weights
+def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """(host, words) for distinct hosts that have letters: the words of all parts of the
+    name, each as often as it occurs."""
+    names = F.explode(F.filter(F.split("host", r"[^\p{L}]+"), lambda n: n != ""))
+    of_host = hosts.select("host", names.alias("name"))
+    words = segmented(of_host.select("name").distinct(), counts)
+    return of_host.join(words, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words"))
+
+
+def block_odds(addresses: DataFrame) -> DataFrame:
+    """(host, path, block_odds) of distinct addresses: the log-odds of "block" under a
+    multinomial model with add-one smoothing. ``addresses`` has ``host``, ``path``, their
+    ``tokens``, the number ``n`` of pages, and a ``verdict`` where the model can learn from
+    one. Tokens that it never learned say nothing. The model stays a table, however many
+    tokens it has."""
+    count = lambda verdict: F.coalesce(F.sum(F.when(F.col("verdict") == verdict, F.col("n"))), F.lit(0))
+    learned = addresses.filter(F.col("verdict").isNotNull())
+    prior = learned.agg(count("block").alias("block"), count("allow").alias("allow")).first()
+    tokens = stored(
+        learned.select("verdict", "n", F.explode("tokens").alias("token")).groupBy("token").agg(count("block").alias("block"), count("allow").alias("allow")),
+        "address-tokens",
+    )
+    total = tokens.agg(*(F.coalesce(F.sum(F.col(v) + 1), F.lit(1)).alias(v) for v in ("block", "allow"))).first()
+    weight = F.log((F.col("block") + 1) / F.lit(total.block)) - F.log((F.col("allow") + 1) / F.lit(total.allow))
+    weights = tokens.select(F.col("token").alias("known"), weight.alias("weight"))
+    said = addresses.select("host", "path", F.explode_outer("tokens").alias("token")).join(weights, same((F.col("token"), F.col("known"))), "left")
+    odds = F.lit(math.log((prior.block + 1) / (prior.allow + 1))) + F.coalesce(F.sum("weight"), F.lit(0.0))
+    # Rounded, so that the order of adding up decides no tie.
+    return said.groupBy("host", "path").agg(F.round(odds, 9).alias("block_odds"))
 
 
 def judged(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str = "url", text: str = "html") -> DataFrame:
     """``pages`` without ``text``, with ``host``, ``path``, ``rule``, ``verdict`` and
     ``block_odds``, the model's log-odds. Every row is judged; one without an address gets
-    the verdict that is more common. The added names replace columns that have them."""
-    parts = with_parts(pages.drop(text), url)
+    the verdict that is more common. The added names replace columns that have them; all
+    other columns stay as they are."""
+    parts = with_parts(pages.drop(text, "rule", "verdict", "block_odds"), url)
     fits = fitting_rule(rules, F.col("host"), F.col("path"))
-    hosts = parts.select("host").distinct()
-    names = F.explode(F.filter(F.split("host", r"[^\p{L}]+"), lambda n: n != ""))
-    of_host = hosts.select("host", names.alias("name"))
-    words = segmented(of_host.select("name").distinct(), stored(word_counts(F.col(text), pages), "word-counts"))
-    of_host = stored(
-        of_host.join(words, "name").groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("host_words")), "host-words"
-    ).withColumnRenamed("host", "_host")
-    of_path = F.filter(F.split(F.lower("path"), r"[^\p{L}]+"), lambda w: w != "")
-    tokens = _buckets(F.concat(F.coalesce("host_words", F.array().cast("array<string>")), F.transform(of_path, lambda w: F.concat(F.lit("/"), w))))
-    rows = parts.join(of_host, F.col("host") == F.col("_host"), "left").withColumn("tokens", tokens).withColumn("fits", fits)
-    prior, weights = fit(rows.filter(F.col("fits").isNotNull()).select("tokens", "fits.verdict"))
-
-    def odds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lists in batches:
-            yield pd.Series([prior + float(weights[np.asarray(t, np.int64)].sum()) for t in lists], dtype="float64")
-
-    return (
-        rows.withColumn("block_odds", F.pandas_udf(odds, "double")(F.col("tokens")))
-        .withColumn("rule", F.col("fits.rule"))
-        .withColumn("verdict", F.coalesce("fits.verdict", F.when(F.col("block_odds") > 0, "block").otherwise("allow")))
-        .drop("_host", "host_words", "tokens", "fits")
+    addresses = stored(with_parts(pages.select(F.col(f"`{url}`").alias("url"))).groupBy("host", "path").agg(F.count(F.lit(1)).alias("n")), "addresses")
+    words = stored(host_words(addresses.select("host").distinct(), stored(word_counts(F.col(f"`{text}`"), pages), "word-counts")), "host-words")
+    of_path = F.transform(F.filter(F.split(F.lower("path"), r"[^\p{L}]+"), lambda w: w != ""), lambda w: F.concat(F.lit("/"), w))
+    tokens = F.concat(F.coalesce("words", F.array().cast("array<string>")), of_path)
+    known = addresses.join(words.withColumnRenamed("host", "of"), same((F.col("host"), F.col("of"))), "left")
+    odds = stored(block_odds(known.select("host", "path", "n", tokens.alias("tokens"), fits["verdict"].alias("verdict"))), "address-odds")
+    page, address = (lambda name: F.col(f"page.{name}")), (lambda name: F.col(f"address.{name}"))
+    fits = fitting_rule(rules, page("host"), page("path"))
+    return parts.alias("page").join(
+        odds.alias("address"), same((page("host"), address("host")), (page("path"), address("path"))), "left"
+    ).select(
+        "page.*",
+        fits["rule"].alias("rule"),
+        F.coalesce(fits["verdict"], F.when(address("block_odds") > 0, "block").otherwise("allow")).alias("verdict"),
+        address("block_odds").alias("block_odds"),
     )
 
 

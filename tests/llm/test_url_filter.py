@@ -52,6 +52,33 @@ def test_best_split(name):
     assert math.isclose(sum(map(odds, uf.segment(name, places, 500))), best)
 
 
+LONG = "donaudampfschifffahrtsgesellschaft"
+
+
+def test_long_words_and_repeated_words(spark):
+    hosts = spark.createDataFrame([(f"www.{LONG}news.news.com",), ("qqqqqqqqqqqqqqqqqqqqqqqqqqqqqq.com",), ("",), ("1.2",)], "host string")
+    counts = spark.createDataFrame([(LONG, 5), (LONG[:20], 1), (LONG[:24] + "x", 9), ("news", 50), ("www", 9), ("com", 9)], "word string, n long")
+    words = {r.host: sorted(r.words) for r in uf.host_words(hosts, counts).collect()}
+    assert words == {f"www.{LONG}news.news.com": sorted(["www", LONG, "news", "news", "com"]), "qqqqqqqqqqqqqqqqqqqqqqqqqqqqqq.com": ["com", "q" * 30]}
+
+
+def test_odds_equal_a_plain_naive_bayes(spark):
+    rows = [("a", "/1", 3, ["x", "x", "y"], "block"), ("b", "/", 2, ["y", "z"], "allow"), ("c", "", 1, ["x", "y", "y", "new"], None), ("d", "", 9, [], None)]
+    odds = {r.host: r.block_odds for r in uf.block_odds(spark.createDataFrame(rows, "host string, path string, n long, tokens array<string>, verdict string")).collect()}
+    block, allow = {"x": 6, "y": 3, "z": 0}, {"x": 0, "y": 2, "z": 2}
+    weight = {w: math.log((block[w] + 1) / 12) - math.log((allow[w] + 1) / 7) for w in block}
+    for host, _, _, tokens, _ in rows:
+        assert math.isclose(odds[host], math.log(4 / 3) + sum(weight.get(t, 0) for t in tokens), abs_tol=1e-8)
+
+
+def test_other_columns_stay(spark):
+    names = ["_host", "host_words", "tokens", "fits", "words", "of", "n", "page", "address"]
+    pages = spark.createDataFrame([("http://a.net/x", "<p>a</p>", *names), (None, None, *names)], ", ".join(f"`{c}` string" for c in ["url", "html", *names]))
+    out = uf.judged(pages)
+    assert out.columns == ["url", *names, "host", "path", "rule", "verdict", "block_odds"]
+    assert [[r[c] for c in names] for r in out.collect()] == [names, names]
+
+
 def test_verdicts_carry_over_to_other_hosts(spark):
     text = "<p>" + "casino bonus garden recipes win home " * 20 + "</p>"
     urls = [f"http://casinobonus{k}.net/win" for k in range(20)] + [f"http://gardenrecipes{k}.org/fr/home" for k in range(20)]
