@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from prospecta.llm.tables import table
 
-#: At most so many labelled documents of each class are used for training.
+#: Training uses at most so many labelled documents of each class, of at most so many bytes,
+#: which bounds the texts that meet in one place. Every document is scored, at any length.
 SAMPLE = 3000
-#: At most so many words get a weight: those whose share of toxic documents differs most.
-VOCABULARY = 4000
+LONGEST_EXAMPLE = 1 << 16
 #: Log-odds of a sentence without any telling word. Such sentences count once for a document,
 #: however many it has.
 NOTHING_SAID = -10.0
@@ -59,8 +59,7 @@ def fit(texts: Iterable[bytes], labels: Iterable[int]) -> dict[bytes, float]:
         if a + b >= 5:
             share = (a + b) / sum(of)
             telling[w] = abs(a / of[1] - b / of[0]) / math.sqrt(share * (1 - share) * (1 / of[0] + 1 / of[1]) + 1e-12)
-    telling = {w: z for w, z in telling.items() if z >= LEAST_SURPRISE}
-    number = {w: k for k, w in enumerate(sorted(telling, key=lambda w: (-telling[w], w))[:VOCABULARY])}
+    number = {w: k for k, w in enumerate(sorted(w for w, z in telling.items() if z >= LEAST_SURPRISE))}
     owners, words = [], []
     for d, text in enumerate(texts):
         for part in sentences(text):
@@ -115,15 +114,17 @@ def toxicity(text: Column, weights: dict[bytes, float]) -> Column:
     return F.pandas_udf(score_all, RESULT)(text.cast("binary"))
 
 
-def fit_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict[bytes, float]:
-    """Weights from at most ``sample`` documents of each class, picked by a hash of their id.
-    ``labels`` has ``doc_id`` and ``toxic``; rows without a label or an id are left out."""
+def fit_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, longest: int = LONGEST_EXAMPLE) -> dict[bytes, float]:
+    """Weights from at most ``sample`` documents of each class, picked by a hash of their id,
+    leaving out texts of more than ``longest`` bytes. ``labels`` has ``doc_id`` and ``toxic``;
+    rows without a label or an id are left out. Of rows that share an id, one text counts."""
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id"), F.col("doc_id")
     parts = [known.filter(F.col("toxic") == k).orderBy(*order).limit(sample) for k in (0, 1)]
     chosen = F.broadcast(parts[0].unionByName(parts[1]))
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text or b""))
+    texts = docs.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= longest).select("doc_id", F.col("text").cast("binary").alias("text"))
+    rows = texts.join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda r: r.doc_id)
     return fit([r.text for r in rows], [r.toxic for r in rows])
 
 

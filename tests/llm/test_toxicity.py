@@ -2,6 +2,7 @@
 insults are made-up words."""
 
 import random
+import zlib
 
 from prospecta.llm import toxicity
 
@@ -45,6 +46,31 @@ def test_blank_lines_in_training_change_nothing():
     assert toxicity.fit([t + b"\n" * 5000 for t in texts], labels) == toxicity.fit(texts, labels) != {}
 
 
+def test_every_telling_word_gets_a_weight():
+    words = [f"insult{chr(97 + k // 676)}{chr(97 + k // 26 % 26)}{chr(97 + k % 26)}" for k in range(5000)]
+    texts = [" ".join(words).encode() if k % 2 else b"all is well" for k in range(60)]
+    weights = toxicity.fit(texts, [k % 2 for k in range(60)])
+    assert {w.encode() for w in words} <= weights.keys()
+
+
+def test_repeated_ids_and_long_texts_in_training(spark):
+    rng = random.Random(7)
+    rows = [(k, _document(rng, k % 4 == 0)) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(402)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    more = spark.createDataFrame([*rows, *rows, (400, "grobble " * 9000), (401, "grobble " * 9000)], "doc_id long, text string")
+    assert toxicity.fit_sample(more, labels) == toxicity.fit_sample(docs, labels) != {}
+
+
+def test_labelled_table(spark, odd):
+    rows = toxicity.document_toxicity(spark, odd).collect()
+    texts = spark.read.parquet(f"{odd}/documents.parquet").count()
+    assert len(rows) == texts
+    for r in rows:
+        assert r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 3 == 1)
+        assert 0 <= r.score <= 1 and r.predicted == int(r.score >= 0.7)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "Schöne Grüße. You grobble! Bye"), (3, "Schöne Grüße. You grobble! Bye"), (None, "fine. " * 100_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
