@@ -3,11 +3,13 @@
 The dictionary is trained on the first records of an archive and stored in a skippable
 frame at its start. The reader loads it from there, decodes frame by frame, and checks
 headers, lengths and digests. Pages with the same payload are stored once; the others
-are "revisit" records that name the one that has it.
+are "revisit" records that name the one that has it. Archives from elsewhere can be read
+too: their records have no page number, and may describe other things than pages.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -27,6 +29,7 @@ LEAST_REVISIT = 1000
 DICTIONARY_BYTES = 64 * 1024
 SAMPLE_BYTES = 2 * 1024 * 1024
 ARCHIVE_BYTES = 64 * 1024 * 1024
+_ZSTD_FRAME = (0xFD2FB528).to_bytes(4, "little")
 _SKIPPABLE = (0x184D2A5D).to_bytes(4, "little")
 _SLICE = 32 * 1024
 _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -34,7 +37,7 @@ _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGES = 0x70616765_0000_4000
 _UNNUMBERED = 0x70616765_0000_4001
 
-RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
+RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, record_id string, payload binary"
 
 
 def record_id(page_id: int | None) -> str:
@@ -42,10 +45,14 @@ def record_id(page_id: int | None) -> str:
     return f"<urn:uuid:{uuid.UUID(int=high << 64 | low)}>"
 
 
-def page_of(name: str) -> int | None:
-    number = uuid.UUID(name.removeprefix("<urn:uuid:").removesuffix(">")).int
+def page_of(name: str | None) -> int | None:
+    """The page number in a record id, or None if there is none."""
+    try:
+        number = uuid.UUID((name or "").removeprefix("<urn:uuid:").removesuffix(">")).int
+    except ValueError:
+        return None
     low = number & (1 << 64) - 1
-    return None if number >> 64 == _UNNUMBERED else low - (1 << 64) * (low >> 63)
+    return low - (1 << 64) * (low >> 63) if number >> 64 == _PAGES else None
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None, date: str) -> bytes:
@@ -61,27 +68,53 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, si
     return "WARC/1.1\r\n".encode() + "".join(f"{k}: {v}\r\n" for k, v in fields).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _header(data: bytes, at: int) -> tuple[str, dict[str, str], int]:
-    """First line, fields by lower-case name, and where the header ends."""
-    end = data.index(b"\r\n\r\n", at)
-    first, *lines = data[at:end].decode().split("\r\n")
-    return first, {k.strip().lower(): v.strip() for k, v in (line.split(":", 1) for line in lines)}, end + 4
+def _header(data: bytes, at: int, end: int) -> tuple[str, dict[str, str], int]:
+    """First line, fields by lower-case name, and where the header ends, at ``end`` at most."""
+    stop = data.find(b"\r\n\r\n", at, end)
+    first, *lines = data[at : stop if stop >= 0 else end].decode(errors="replace").split("\r\n")
+    return first, {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}, stop + 4 if stop >= 0 else end
+
+
+def _digest(payload: bytes, named: str | None) -> tuple[str, bool]:
+    """The SHA-1 in small hex digits, and whether ``payload`` has the digest that is named, in
+    hex or base 32. Digests of other kinds are not compared."""
+    raw = hashlib.sha1(payload).digest()
+    kind, _, value = (named or "").partition(":")
+    return raw.hex(), kind.lower() != "sha1" or value.lower() in (raw.hex(), base64.b32encode(raw).decode().lower())
+
+
+def _hex(named: str | None) -> str | None:
+    kind, _, value = (named or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
 
 
 def parse(data: bytes) -> tuple:
-    """A row as in ``RECORD``. Raises ValueError if the record contradicts itself."""
-    version, fields, start = _header(data, 0)
-    end = start + int(fields["content-length"])
-    if not version.startswith("WARC/1.") or data[end:] != b"\r\n\r\n":
+    """A row as in ``RECORD``. Raises ValueError if the record contradicts itself. Only
+    captured answers have an HTTP header; the payload of other records is all they hold.
+    A payload sent in chunks is kept as it was sent, and not compared with its header."""
+    version, fields, start = _header(data, 0, len(data))
+    kind, name, size = fields.get("warc-type"), fields.get("warc-record-id"), fields.get("content-length", "")
+    end = start + int(size) if size.isdigit() else -1
+    if not version.startswith("WARC/1.") or data[end:] != b"\r\n\r\n" or not kind:
         raise ValueError(f"not one whole WARC record: {version}, {len(data)} bytes")
-    status, http, body = _header(data, start)
-    payload, size = data[body:end], int(http["content-length"])
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    revisit = fields["warc-type"] == "revisit"
-    if not status.startswith("HTTP/") or (payload if revisit else len(payload) != size or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError(f"payload of {fields['warc-record-id']} does not match its header")
-    refers_to = page_of(fields["warc-refers-to"]) if revisit else None
-    return page_of(fields["warc-record-id"]), fields.get("warc-target-uri"), size, digest, fields["warc-type"], refers_to, payload
+    status, http, body = "", {}, start
+    if kind in ("response", "revisit") and fields.get("content-type", "").startswith("application/http") and end > start:
+        status, http, body = _header(data, start, end)
+        if not status.startswith("HTTP/"):
+            raise ValueError(f"{name} has no HTTP header")
+    payload, named = data[body:end], fields.get("warc-payload-digest")
+    length = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
+    if kind == "revisit":
+        right, digest = not payload, _hex(named)
+    else:
+        digest, same = _digest(payload, named)
+        right = "transfer-encoding" in http or (same and length in (None, len(payload)))
+        length = len(payload)
+    if not right:
+        raise ValueError(f"payload of {name} does not match its header")
+    return page_of(name), fields.get("warc-target-uri"), length, digest, kind, page_of(fields.get("warc-refers-to")), name, payload
 
 
 def dictionary_frame(samples: list[bytes]) -> tuple[bytes, zstandard.ZstdCompressionDict | None]:
@@ -100,7 +133,10 @@ def records(archive: bytes) -> Iterator[bytes]:
     view, at, trained = memoryview(archive), 0, None
     if archive[:4] == _SKIPPABLE:
         at = 8 + int.from_bytes(archive[4:8], "little")
-        trained = zstandard.ZstdCompressionDict(archive[8:at])
+        raw = archive[8:at]
+        if raw[:4] == _ZSTD_FRAME:  # the dictionary may be compressed itself
+            raw = zstandard.ZstdDecompressor().decompressobj().decompress(raw)
+        trained = zstandard.ZstdCompressionDict(raw)
     decoder = zstandard.ZstdDecompressor(dict_data=trained)
     while at < len(view):
         frame, parts = decoder.decompressobj(), []
