@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
-from prospecta.llm.tables import table
+from prospecta.llm.tables import stored, table
 from prospecta.session import checkpoint_dir
 
 LENGTHS = (2048, 4096, 8192, 16384, 32768)
@@ -111,12 +111,14 @@ def packed(docs: DataFrame, size: str, lengths: Sequence[int] = LENGTHS, group_r
     """
     checkpoint_dir(docs.sparkSession)
     longest = max(lengths)
-    start = F.explode(F.when(F.col(size) > 0, F.sequence(F.lit(0).cast("long"), F.col(size).cast("long") - 1, F.lit(longest).cast("long"))))
+    total = F.col("total")
+    start = F.explode(F.when(total > 0, F.sequence(F.lit(0).cast("long"), total - 1, F.lit(longest).cast("long"))))
     pieces = (
-        docs.withColumn("piece_start", start)
+        docs.select(F.struct(docs.drop(size)["*"]).alias("document"), F.col(f"`{size}`").cast("long").alias("total"))
+        .withColumn("piece_start", start)
         .withColumn("piece", (F.col("piece_start") / longest).cast("int"))
-        .withColumn("piece_size", F.least(F.col(size) - F.col("piece_start"), F.lit(longest)).cast("int"))
-        .drop(size)
+        .withColumn("piece_size", F.least(total - F.col("piece_start"), F.lit(longest)).cast("int"))
+        .drop("total")
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
@@ -131,16 +133,25 @@ def packed(docs: DataFrame, size: str, lengths: Sequence[int] = LENGTHS, group_r
         return out.append_column("offset", pa.array(offset.astype(np.int32)))
 
     schema = dealt.drop("pack_group").schema.add("sequence_id", LongType()).add("sequence_length", IntegerType()).add("offset", IntegerType())
-    return dealt.groupBy("pack_group").applyInArrow(pack_group, schema)
+    placed = dealt.groupBy("pack_group").applyInArrow(pack_group, schema)
+    return placed.select("document.*", *placed.columns[1:])
 
 
-def packed_documents(docs: DataFrame) -> DataFrame:
+def packed_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
     """Training sequences for a byte-level model: one token for each UTF-8 byte and one to
-    end the document, which a null or empty text has as well."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    return packed(docs.select("doc_id", size.alias("n_tokens")), "n_tokens")
+    end the document, which a null or empty text has as well.
+
+    One row for each piece of a document, with the columns of ``packed`` and ``content``, the
+    piece's bytes. The last piece of a document is one longer than its content, for the end.
+    ``document_row`` tells rows with the same ``doc_id`` apart.
+    """
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("document_row"), "doc_id", text.alias("text"), (F.length(text) + 1).alias("n_tokens")), "texts")
+    places = stored(packed(rows.drop("text"), "n_tokens", lengths), "places")
+    content = F.substring("text", (F.col("piece_start") + 1).cast("int"), F.col("piece_size"))
+    return places.join(rows.select("document_row", "text"), "document_row").withColumn("content", content).drop("text")
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence, and the place in it, of every document piece."""
+    """Every document piece with the training sequence that holds it, and where."""
     return packed_documents(table(spark, folder, "documents"))

@@ -32,3 +32,25 @@ def test_documents_are_covered_by_their_pieces(spark):
     assert pieces == [("a", 0, 0, 10), ("a", 0, 0, 10), ("b", 0, 0, 32), ("b", 1, 32, 32), ("b", 2, 64, 6), ("d", 0, 0, 5), ("f", 0, 0, 32), ("f", 1, 32, 32)]
     assert len({(r.sequence_id, r.offset) for r in out}) == len(out)
     assert packing.packed(docs.limit(0), "n").count() == 0
+
+
+def test_other_columns_stay(spark):
+    docs = spark.createDataFrame([(5, "a", "b", "c", "d")], "n long, row string, pack_group string, total string, document string")
+    (row,) = packing.packed(docs, "n").collect()
+    assert (row.row, row.pack_group, row.total, row.document) == ("a", "b", "c", "d")
+
+
+def test_documents_can_be_rebuilt(spark):
+    rows = [(1, "Grüße " * 9), (1, "Grüße " * 9), (2, None), (None, "x"), (3, ""), (4, "\U0001f600" * 40), (5, "y" * 31), (6, "z" * 32)]
+    docs = spark.createDataFrame([(*r, "mine") for r in rows], "doc_id long, text string, content string")
+    texts, ids, held = defaultdict(bytes), {}, defaultdict(dict)
+    for r in sorted(packing.packed_documents(docs, (16, 32)).collect(), key=lambda r: (r.document_row, r.piece)):
+        assert len(texts[r.document_row]) == r.piece_start
+        texts[r.document_row] += r.content
+        ids[r.document_row] = r.doc_id
+        held[r.sequence_id, r.sequence_length].update(dict.fromkeys(range(r.offset, r.offset + r.piece_size)))
+    rebuilt = sorted(((ids[k], texts[k].decode()) for k in ids), key=repr)
+    assert rebuilt == sorted(((i, t or "") for i, t in rows), key=repr)
+    assert sum(map(len, held.values())) == sum(len((t or "").encode()) + 1 for _, t in rows)
+    assert all(max(places) < length for (_, length), places in held.items())
+    assert packing.packed_documents(docs.limit(0)).count() == 0
