@@ -22,12 +22,18 @@ SECTOR_SITE_COLUMNS = (
 )
 
 
+SITE_KEY = ("cnpj_basico", "cnpj_ordem", "cnpj_dv")
+
+
+def code_filter(code: str = config.SECTOR_CODE):
+    """The code is the primary activity or a substring of the secondary list."""
+    return (F.col("cnae_principal") == F.lit(code)) | F.col("cnae_secundario").contains(code)
+
+
 def sector_filter(code: str = config.SECTOR_CODE, status: str = config.ACTIVE_STATUS):
-    """Status matches exactly AND the code is the primary activity or a substring of the
-    secondary list. Exact text comparisons; null never matches."""
-    return (F.col("situacao_cadastral") == F.lit(status)) & (
-        (F.col("cnae_principal") == F.lit(code)) | F.col("cnae_secundario").contains(code)
-    )
+    """Status matches exactly AND the site has the code. Exact text comparisons; null never
+    matches."""
+    return (F.col("situacao_cadastral") == F.lit(status)) & code_filter(code)
 
 
 # Establishment columns the sector extract needs.

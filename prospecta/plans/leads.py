@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from prospecta import config, sinks
 from prospecta.operators import (
-    changes, contact_reach, contacts, data_problems, enrich, extract, features, groups, ownership, reports, sectors,
-    segments, shared_partners,
+    changes, contact_reach, contacts, data_problems, enrich, extract, features, groups, ownership, related_companies, reports, sectors,
+    segments, shared_partners, site_history,
 )
 from prospecta.operators.ordering import by_score, top_k
 from prospecta.session import scratch_path
@@ -557,6 +557,27 @@ def sector_overview(spark, root, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     return sectors.sector_overview(snap.establishments, snap.companies, config.LeadConfig(as_of=as_of))
 
 
+def missed_developers(spark, root) -> DataFrame:
+    """Active project companies outside the extract that partners of lead companies own."""
+    run = LeadRun(spark, root)
+    return related_companies.missed_developers(run.extract, run.snap.establishments, run.snap.companies, run.snap.partners)
+
+
+def partner_track_record(spark, root) -> DataFrame:
+    """How many other companies each lead company's partners have, and how many are active."""
+    run = LeadRun(spark, root)
+    return related_companies.partner_track_record(run.extract, run.snap.establishments, run.snap.partners)
+
+
+def sector_openings_and_closures(spark, root) -> DataFrame:
+    """Sites of the sector that opened, closed and stayed, by state and month."""
+    run = LeadRun(spark, root)
+    codes = extract.code_filter(run.cfg.sector_code)
+    columns = (*extract.SITE_KEY, "uf", "situacao_cadastral", "data_inicio_atividade", "data_situacao_cadastral")
+    sites = run.snap.establishments.filter(codes).select(*columns).distinct()
+    return site_history.openings_and_closures(sites, run.month, run.cfg.active_status)
+
+
 def partner_hubs(spark, root) -> DataFrame:
     """Partner documents ranked by the number of sector companies listing them."""
     return reports.partner_hubs(LeadRun(spark, root).sector_partners)

@@ -692,3 +692,59 @@ SELECT view, cnpj, row_number() OVER (PARTITION BY view ORDER BY telefone = '',
   CASE WHEN view = 'lista_negra' THEN concat_ws(' | ', CASE WHEN {_R1} THEN 'capital<50k' END,
     CASE WHEN {_R2} THEN 'nova+capital<500k' END, CASE WHEN {_R3} THEN 'sem contato' END) END AS motivo_exclusao
 FROM kept"""
+
+_HELD = """held AS (
+  SELECT DISTINCT p.cnpj_basico, p.cpf_cnpj_socio AS doc, p.nome_socio AS name FROM partners p JOIN month ON p.competencia = month.m
+  WHERE length(p.cpf_cnpj_socio) >= 4 AND p.nome_socio IS NOT NULL
+),
+known AS (SELECT DISTINCT cnpj_basico FROM extract)"""
+
+MISSED_DEVELOPERS_SQL = f"""WITH {_BASE},
+{_HELD},
+shared AS (
+  SELECT cnpj_basico, count(*) AS shared_partners FROM held
+  WHERE cnpj_basico NOT IN (FROM known) AND (doc, name) IN (SELECT (doc, name) FROM held WHERE cnpj_basico IN (FROM known))
+  GROUP BY cnpj_basico
+)
+SELECT DISTINCT cnpj_basico || cnpj_ordem || cnpj_dv AS cnpj, cnpj_basico, razao_social, cnae_principal, shared_partners
+FROM establishments e JOIN month ON e.competencia = m JOIN shared USING (cnpj_basico)
+JOIN (SELECT DISTINCT cnpj_basico, razao_social FROM cur_companies) USING (cnpj_basico)
+WHERE situacao_cadastral = '02' AND regexp_matches(razao_social, '{_SPE}')"""
+
+PARTNER_TRACK_RECORD_SQL = f"""WITH {_BASE},
+{_HELD},
+others AS (
+  SELECT DISTINCT a.cnpj_basico, b.cnpj_basico AS other FROM held a JOIN held b ON a.doc = b.doc AND a.name = b.name AND a.cnpj_basico <> b.cnpj_basico
+),
+states AS (
+  SELECT cnpj_basico AS other, bool_or(coalesce(situacao_cadastral = '02', false)) AS open
+  FROM establishments JOIN month ON competencia = m GROUP BY cnpj_basico
+)
+SELECT k.cnpj_basico, count(o.other) AS other_companies, count(*) FILTER (s.open) AS active, count(*) FILTER (NOT s.open) AS inactive,
+  count(o.other) FILTER (s.open IS NULL) AS unknown
+FROM known k LEFT JOIN others o ON k.cnpj_basico = o.cnpj_basico LEFT JOIN states s ON o.other = s.other GROUP BY k.cnpj_basico"""
+
+_DAY = "CASE WHEN regexp_full_match({0}, '[0-9]{{8}}') THEN CAST(try_strptime({0}, '%Y%m%d') AS DATE) END"
+
+SECTOR_OPENINGS_AND_CLOSURES_SQL = f"""WITH month AS (SELECT max(competencia) AS m FROM establishments),
+dated AS (
+  SELECT DISTINCT cnpj_basico, cnpj_ordem, cnpj_dv, uf, coalesce(situacao_cadastral = '02', false) AS active,
+    {_DAY.format("data_inicio_atividade")} AS started, {_DAY.format("data_situacao_cadastral")} AS ended
+  FROM establishments JOIN month ON competencia = m WHERE cnae_principal = '4110700' OR contains(cnae_secundario, '4110700')
+),
+events AS (
+  SELECT coalesce(uf, '?') AS state, uf, active, strftime(started, '%Y-%m') AS started, strftime(ended, '%Y-%m') AS ended
+  FROM dated WHERE started IS NOT NULL AND (active OR ended >= started)
+),
+months AS (
+  SELECT state, uf, strftime(unnest(generate_series(CAST(min(started) || '-01' AS DATE), CAST(any_value(m) || '-01' AS DATE), INTERVAL 1 MONTH)), '%Y-%m') AS period
+  FROM events, month GROUP BY state, uf
+),
+totals AS (
+  SELECT c.state, c.uf, c.period, count(*) FILTER (e.started = c.period) AS opened, count(*) FILTER (NOT e.active AND e.ended = c.period) AS closed,
+    count(*) FILTER (e.started <= c.period AND (e.active OR e.ended > c.period)) AS open_at_end
+  FROM months c JOIN events e ON c.state = e.state GROUP BY ALL
+)
+SELECT uf, period AS month, opened, closed, open_at_end,
+  open_at_end / nullif(lag(open_at_end, 12) OVER (PARTITION BY state ORDER BY period), 0) - 1 AS growth
+FROM totals"""

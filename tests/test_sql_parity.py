@@ -16,7 +16,7 @@ CORE = (
     "corporate_group_labels", "capital_percentile_by_state", "state_ranking", "facet_counts",
     "shared_partner_pairs", "shared_partner_classes", "controlling_companies", "lead_contact_reach", "partner_roster",
     "compare_blacklist_settings", "monthly_lead_movement", "lead_data_problems", "sector_overview",
-    "export_lead_views",
+    "export_lead_views", "missed_developers", "partner_track_record", "sector_openings_and_closures",
 )
 
 
