@@ -24,6 +24,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int) -> DataFrame:
+    """The files of one table under ``root`` as a stream, whether the table is a single Parquet
+    file or a folder of them.
+
+    File streams take a plain path for a folder, so the name is given as a pattern.
+    """
+    folder = root.rstrip("/")
+    return (
+        spark.readStream.schema(read_table(spark, root, name).schema)
+        .option("basePath", folder)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(f"{folder}/{{{name}.parquet}}")
+    )
+
+
 def latest_month(establishments: DataFrame) -> str:
     """Greatest snapshot month of the establishments table.
 

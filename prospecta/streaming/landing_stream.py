@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from prospecta.plans import ingest
 from prospecta.session import checkpoint_dir, scratch_path
 from prospecta.sources import landing
+from prospecta.sources.registry import stream_table
 
 STREAM_LEDGER = "_stream_ledger"
 SUMMARY_COLUMNS = ("archive_group", "competencia", "archives", "rows_written", "rows_dropped", "nul_bytes")
@@ -81,12 +82,5 @@ def ingest_landing_stream(spark: SparkSession, root: str, out: str | None = None
     """Stream ``<root>/landing_files.parquet`` into registry tables under ``out`` (default:
     a new folder under the checkpoint folder) and return the per-group, per-month summary."""
     out = out or scratch_path(spark, "landing-stream")
-    schema = spark.read.parquet(f"{root.rstrip('/')}/landing_files.parquet").schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "landing_files.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(root)
-    )
-    run_landing_stream(stream, out)
+    run_landing_stream(stream_table(spark, root, "landing_files", max_files_per_trigger), out)
     return stream_summary(spark, out)

@@ -129,6 +129,16 @@ def test_landing_stream_counts_every_file_once(spark, small, scratch_dir):
     assert {k: v["archives"] for k, v in got.items()} == counts
 
 
+def test_a_landing_listing_in_several_files_is_ingested_whole(spark, scratch_dir):
+    path = "file:/landing/registry/2026-0{}/Empresas0.zip"
+    files = {path.format(m): make_zip({"E.CSV": b"\n".join(company_record(str(k)) for k in range(m))}) for m in (1, 2, 3)}
+    listing(spark, files).repartition(3, "path").write.parquet(os.path.join(scratch_dir, "landing_files.parquet"))
+    got = landing_stream.ingest_landing_stream(spark, scratch_dir)
+    assert {(r["competencia"], r["archives"], r["rows_written"]) for r in got.collect()} == {
+        ("2026-01", 1, 1), ("2026-02", 1, 2), ("2026-03", 1, 3),
+    }
+
+
 def test_a_path_that_arrives_again_counts_as_its_newest_file(spark, scratch_dir):
     path, out = "file:/landing/registry/2026-01/Empresas0.zip", os.path.join(scratch_dir, "tables")
     archive = lambda *keys: make_zip({"E.CSV": b"\n".join(company_record(k) for k in keys)})
