@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from prospecta.schemas import SITE_KEY
 from prospecta.session import scratch_path
+from prospecta.sources.registry import stream_table
 
 STATE_COLUMNS = ("situacao_cadastral", "email", "cnae_principal", "competencia", "loaded_at")
 _SCHEMA = ", ".join(f"{c} {'timestamp' if c == 'loaded_at' else 'string'}" for c in (*SITE_KEY, *STATE_COLUMNS))
@@ -91,12 +92,5 @@ def latest_site_state_stream(spark: SparkSession, root: str, out: str | None = N
     ``merge_every`` sets after how many batches the whole state is written anew: fewer make
     reading cheaper, more make writing cheaper."""
     out = out or scratch_path(spark, "site-state")
-    schema = spark.read.parquet(f"{root.rstrip('/')}/establishments.parquet").schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "establishments.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(root)
-    )
-    run_site_state(stream, out, merge_every)
+    run_site_state(stream_table(spark, root, "establishments", max_files_per_trigger), out, merge_every)
     return read_state(spark, out)

@@ -96,6 +96,13 @@ def test_registered_site_state_job_reads_the_whole_table(spark, tiny):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected_state(rows).collect())
 
 
+def test_site_state_is_read_from_a_table_in_several_files(spark, tiny, scratch_dir):
+    rows = spark.read.parquet(f"{tiny}/establishments.parquet")
+    rows.repartition(3).write.parquet(os.path.join(scratch_dir, "establishments.parquet"))
+    got = site_state.latest_site_state_stream(spark, scratch_dir)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected_state(rows).collect())
+
+
 def test_landing_stream_counts_every_file_once(spark, small, scratch_dir):
     files = ingest.read_landing(spark, small)
     paths = [r["path"] for r in files.orderBy(F.col("path").desc()).select("path").collect()]
