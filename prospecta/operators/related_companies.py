@@ -14,7 +14,7 @@ from prospecta import config
 from prospecta.functions import cnpj_number, looks_like_spe
 from prospecta.operators.groups import DOCUMENT_AND_NAME_KEY, MIN_DOCUMENT_LENGTH
 from prospecta.operators.joins import same
-from prospecta.operators.shared_partners import linked_classes
+from prospecta.operators.shared_partners import checkpointed_classes, linked_totals
 from prospecta.session import checkpoint_dir
 
 
@@ -57,22 +57,16 @@ def partner_track_record(leads: DataFrame, establishments: DataFrame, partners:
     checkpoint_dir(leads.sparkSession)
     known = leads.select("cnpj_basico").distinct().checkpoint()
     held = holdings_of_lead_partners(partners, known).withColumnRenamed("partner", "cpf_cnpj_socio")
-    classes, links = linked_classes(held)
+    held, classes = checkpointed_classes(held)
 
     state = establishments.join(classes, "cnpj_basico", "left_semi").groupBy(F.col("cnpj_basico").alias("_company")).agg(
         F.max(F.coalesce(F.col("situacao_cadastral") == status, F.lit(False))).alias("open")
     )
-    sizes = classes.join(state, F.col("cnpj_basico") == F.col("_company"), "left").groupBy(F.col("class_id").alias("_to")).agg(
+    sizes = classes.join(state, F.col("cnpj_basico") == F.col("_company"), "left").groupBy("class_id").agg(
         F.count_if("open").alias("active"), F.count_if(~F.col("open")).alias("inactive"), F.count_if(F.col("open").isNull()).alias("unknown")
     )
-    both = links.select(F.col("class_a").alias("of"), F.col("class_b").alias("to")).union(
-        links.filter("class_a != class_b").select("class_b", "class_a")
-    )
     # A lead company is active, and is none of its own other companies.
-    itself = (F.col("of") == F.col("to")).cast("int")
-    totals = both.join(sizes, same((F.col("to"), F.col("_to")))).groupBy("of").agg(
-        F.sum(F.col("active") - itself).alias("active"), F.sum("inactive").alias("inactive"), F.sum("unknown").alias("unknown")
-    )
+    totals = linked_totals(classes, held, sizes).withColumn("active", F.col("active") - 1).withColumnRenamed("class_id", "of")
     own = known.join(classes.select("cnpj_basico", "class_id"), "cnpj_basico", "left")
     count = lambda name: F.coalesce(name, F.lit(0))
     return own.join(totals, same((F.col("class_id"), F.col("of"))), "left").select(

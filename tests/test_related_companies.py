@@ -3,6 +3,9 @@ and documents are made up."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from prospecta.operators import related_companies
 from prospecta.plans import leads
 from tests.builders import registry
 from tests.test_groups import key
@@ -34,6 +37,17 @@ def test_companies_of_lead_partners(spark, scratch_dir):
     assert record == {key(1): (6, 3, 2, 1), key(2): (5, 3, 1, 1), key(3): (0, 0, 0, 0)}
 
 
+def test_track_record_of_a_partner_of_many_different_companies(spark):
+    # 5 billion pairs, if they were listed.
+    companies = spark.range(1, 100_001).select("id", F.lpad(F.col("id").cast("string"), 8, "0").alias("cnpj_basico"))
+    own = F.concat(F.lit("D"), F.col("id"))
+    partners = companies.select("cnpj_basico", F.explode(F.array(F.lit("***111***"), own)).alias("cpf_cnpj_socio"), F.lit("ANA").alias("nome_socio"))
+    sites = companies.select("cnpj_basico", F.when(F.col("id") % 4 == 0, "08").otherwise("02").alias("situacao_cadastral"))
+    known = companies.filter("id % 4 = 1")
+    rows = related_companies.partner_track_record(known, sites, partners).groupBy("other_companies", "active", "inactive", "unknown").count()
+    assert [tuple(r) for r in rows.collect()] == [(99_999, 74_999, 25_000, 0, 25_000)]
+
+
 def test_openings_and_closures(spark, scratch_dir):
     def site(i, uf, start, status="02", end=None):
         return {"cnpj_basico": key(i), "uf": uf, "data_inicio_atividade": start, "situacao_cadastral": status, "data_situacao_cadastral": end}
