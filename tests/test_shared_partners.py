@@ -53,6 +53,19 @@ def test_a_hub_of_equal_companies_is_one_link(spark):
     assert [tuple(r) for r in rows] == [(key(1), 50_000, 49_999, 50_000)]
 
 
+def different_companies(spark, n):
+    """Companies that share one document and have another of their own."""
+    company = F.lpad(F.col("id").cast("string"), 8, "0").alias("cnpj_basico")
+    own = F.concat(F.lit("D"), F.col("id"))
+    return spark.range(1, n + 1).select(F.explode(F.array(F.lit("***123456**"), own)).alias("cpf_cnpj_socio"), company)
+
+
+def test_links_of_a_hub_of_different_companies_are_counted_without_pairs(spark):
+    # 5 billion pairs, if they were listed.
+    rows = shared_partners.company_links(different_companies(spark, 100_000)).groupBy("class_companies", "linked_companies").count()
+    assert [tuple(r) for r in rows.collect()] == [(1, 99_999, 100_000)]
+
+
 SITES = "cnpj_basico string, ddd1 string, telefone1 string, email string"
 
 
