@@ -66,6 +66,13 @@ def test_links_of_a_hub_of_different_companies_are_counted_without_pairs(spark):
     assert [tuple(r) for r in rows.collect()] == [(1, 99_999, 100_000)]
 
 
+def test_pairs_of_a_hub_are_made_in_many_tasks(spark):
+    pairs = shared_partners.company_pairs(different_companies(spark, 4000))
+    per_task = pairs.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n"), F.max("shared_documents").alias("most")).collect()
+    assert sum(r.n for r in per_task) == 4000 * 3999 // 2 and {r.most for r in per_task} == {1}
+    assert len(per_task) > 2 and max(r.n for r in per_task) < 4000 * 3999 // 4
+
+
 SITES = "cnpj_basico string, ddd1 string, telefone1 string, email string"
 
 
