@@ -3,7 +3,8 @@ and mailing files. Each writes in view order; range partitioning keeps files ord
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta import sinks
@@ -61,29 +62,59 @@ def exported_count(spark: SparkSession, path: str) -> int:
 LEADING_COLUMNS = {"grupos": ["nome_grupo_economico", "qtd_empresas_grupo"], "lista_negra": ["motivo_exclusao"]}
 
 
-def write_views(members: DataFrame, leads: DataFrame, folder: str) -> None:
+#: Leads of a view in one file.
+FILE_LEADS = 100_000
+
+
+def _in_files(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` in view order, ``FILE_LEADS`` of one view in each partition. The positions of
+    ``members`` tell where a row belongs, so no sample of the joined rows is needed."""
+    sizes = members.groupBy("view").agg(F.max("position").alias("size")).orderBy("view").collect()
+    first, files = F.lit(0), 0
+    for r in sizes:
+        first = F.when(F.col("view") == r["view"], files).otherwise(first)
+        files += -(-r["size"] // FILE_LEADS)
+    place = first + F.floor((F.col("position") - 1) / FILE_LEADS)
+    return rows.repartitionById(max(files, 1), place.cast("int")).sortWithinPartitions("view", "position")
+
+
+def write_views(members: DataFrame, leads: DataFrame, folder: str, dedup: bool = False) -> None:
     """Files of all views under ``folder``, in view order: ``leads`` (a header CSV for each view
     with the list preset), ``contacts``, ``phones`` and ``emails``, each in a ``view=<name>``
-    folder. ``members`` are the rows of :func:`~prospecta.operators.views.lead_views`.
+    folder. ``members`` are the rows of :func:`~prospecta.operators.views.lead_views`, made with
+    the same ``dedup``: then phones occur once in a view and leads without one come last.
+
+    The leads are joined and put in order once, and all files are written from these rows.
     """
-    rows = members.select("view", "position", "cnpj", "motivo_exclusao").join(leads.drop("motivo_exclusao"), "cnpj")
-
-    def ordered(view_rows: DataFrame) -> DataFrame:
-        return view_rows.repartitionByRange("view", "position").sortWithinPartitions("view", "position")
-
-    plain = ~F.col("view").isin(list(LEADING_COLUMNS))
-    lists = [(plain, [])] + [(F.col("view") == name, columns) for name, columns in LEADING_COLUMNS.items()]
-    for chosen, columns in lists:
-        shown = reports.display_columns(rows, "list", columns).columns
-        sinks.write_csv(ordered(rows.filter(chosen)).select("view", *shown), f"{folder}/leads", "append", ["view"])
-    contact_rows = contacts.with_contact_phone(rows).withColumn("email", F.coalesce("email", F.lit("")))
-    once = contacts.first_in_view(contact_rows, "telefone").unionByName(contact_rows.filter(F.col("telefone") == ""))
-    listed = once.repartitionByRange("view", F.col("telefone") == "", "position").sortWithinPartitions("view", F.col("telefone") == "", "position")
-    sinks.write_csv(listed.select("view", *contacts.CONTACT_COLUMNS), f"{folder}/contacts", "append", ["view"])
-    phones = ordered(contacts.first_in_view(contact_rows, "telefone")).select("view", "telefone")
-    phones.write.partitionBy("view").text(f"{folder}/phones")
-    valid = rows.filter("tem_email_valido").select("view", "position", "email")
-    ordered(contacts.first_in_view(valid, "email")).select("view", "email").write.partitionBy("view").text(f"{folder}/emails")
+    leading = [c for columns in LEADING_COLUMNS.values() for c in columns if c != "motivo_exclusao"]
+    used = dict.fromkeys([*reports.LIST_PRESET, *contacts.CONTACT_COLUMNS, *leading, "ddd1", "tem_email_valido"])
+    joined = members.select("view", "position", "cnpj", "motivo_exclusao").join(leads.select(*(c for c in used if c in leads.columns)), "cnpj")
+    rows = _in_files(members, joined).persist(StorageLevel.DISK_ONLY)
+
+    def ordered(view_rows: DataFrame, *first: Column) -> DataFrame:
+        order = ["view", *first, "position"]
+        return view_rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    try:
+        plain = ~F.col("view").isin(list(LEADING_COLUMNS))
+        lists = [(plain, [])] + [(F.col("view") == name, columns) for name, columns in LEADING_COLUMNS.items()]
+        for chosen, columns in lists:
+            shown = reports.display_columns(rows, "list", columns).columns
+            sinks.write_csv(rows.filter(chosen).select("view", *shown), f"{folder}/leads", "append", ["view"])
+        listed = contacts.with_contact_phone(rows).withColumn("email", F.coalesce("email", F.lit("")))
+        phoneless = F.col("telefone") == ""
+        called = listed.filter(~phoneless)
+        if not dedup:
+            called = contacts.first_in_view(listed, "telefone")
+            listed = ordered(called.unionByName(listed.filter(phoneless)), phoneless)
+            called = ordered(called)
+        sinks.write_csv(listed.select("view", *contacts.CONTACT_COLUMNS), f"{folder}/contacts", "append", ["view"])
+        called.select("view", "telefone").write.partitionBy("view").text(f"{folder}/phones")
+        valid = rows.filter(F.col("tem_email_valido") & (F.col("email") != ""))
+        mailed = ordered(valid.groupBy("view", "email").agg(F.min("position").alias("position")))
+        mailed.select("view", "email").write.partitionBy("view").text(f"{folder}/emails")
+    finally:
+        rows.unpersist()
 
 
 def export_lead_views(
@@ -99,5 +130,5 @@ def export_lead_views(
     leads = read_leads(spark, stored) if stored else qualify_leads(spark, root)
     found = leads.filter(reports.matches_search(name, cnpj))
     members = views.lead_views(found, n, dedup).checkpoint()
-    write_views(members, found, out or scratch_path(spark, "views"))
+    write_views(members, found, out or scratch_path(spark, "views"), dedup)
     return members

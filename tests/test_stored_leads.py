@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from prospecta import config, sinks
 from prospecta.operators import contacts, reports, segments, views
@@ -122,3 +124,34 @@ def test_all_views_are_exported_from_the_stored_table_alone(spark, stored, scrat
             assert spark.read.option("header", True).option("multiLine", True).csv(f"{out}/contacts/view={name}").count() == len(expected)
     mails = [r["value"] for r in spark.read.text(f"{out}/emails/view=contataveis").collect()]
     assert mails and len(mails) == len(set(mails)) and all("@" in m for m in mails)
+
+
+@pytest.mark.parametrize("dedup", [False, True])
+def test_files_of_all_views_are_in_order_and_come_from_one_read_of_the_leads(spark, stored, scratch_dir, monkeypatch, dedup):
+    monkeypatch.setattr(exports, "FILE_LEADS", 50)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    leads = stored[1].checkpoint()
+    members = views.lead_views(leads, dedup=dedup).checkpoint()
+    exports.write_views(members, leads.withColumn("lead_score_motivos", F.udf(counted)("lead_score_motivos")), scratch_dir, dedup)
+    assert read.value == leads.count()
+
+    def written(kind, view):
+        folder = os.path.join(scratch_dir, kind, f"view={view}")
+        for name in sorted(f for f in os.listdir(folder) if f.startswith("part")):
+            with open(os.path.join(folder, name), newline="", encoding="utf-8") as file:
+                yield from csv.DictReader(file) if kind in ("leads", "contacts") else file.read().splitlines()
+
+    rows = sorted(members.collect(), key=lambda r: r["position"])
+    for view in {r["view"] for r in rows}:
+        order = [(r["cnpj"], r["telefone"]) for r in rows if r["view"] == view]
+        assert [r["cnpj"] for r in written("leads", view)] == [c for c, _ in order]
+        first = {phone: c for c, phone in reversed(order) if phone}
+        called = [(c, phone) for c, phone in order if first.get(phone) == c]
+        assert [r["cnpj"] for r in written("contacts", view)] == [c for c, _ in called] + [c for c, phone in order if not phone]
+        if called:
+            assert list(written("phones", view)) == [phone for _, phone in called]
